@@ -152,13 +152,17 @@ def variance_profile(spark: SparkSession, root: str) -> DataFrame:
 # --- measurements ------------------------------------------------------------
 
 
-def _measures(spark: SparkSession, root: str) -> DataFrame:
-    summ = context(spark, root).summary()
+def measures_of(summ: DataFrame) -> DataFrame:
+    """The summary with ``extents`` (hi - lo) and their mean."""
     return summ.withColumn("extents", extents_expr("lo", "hi")).withColumn(
         "mean_extent", mean_expr("extents")
     )
 
 
+def _measures(spark: SparkSession, root: str) -> DataFrame:
+    return measures_of(context(spark, root).summary())
+
+
 def component_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Lowest and highest score on every component: an oriented bounding box."""
     return long_form(context(spark, root).summary(), KEYS, {"lo": "lo", "hi": "hi"}, "component")
@@ -237,7 +241,12 @@ def write_score_views(spark: SparkSession, root: str, out: str) -> None:
 
 
 def _diagnosis(spark: SparkSession, root: str, threshold: float = ISOTROPY_THRESHOLD):
-    m = _measures(spark, root)
+    return diagnose_summary(context(spark, root).summary(), threshold)
+
+
+def diagnose_summary(summ: DataFrame, threshold: float = ISOTROPY_THRESHOLD) -> DataFrame:
+    """Measures plus b, isotropy ratios, family and shape name per cluster."""
+    m = measures_of(summ)
     r = F.col("dimension")
     b = kurtosis_b(r, F.col("m1"), F.col("m2"))
     cr = component_ratio_expr("eigenvalues", "dimension")
