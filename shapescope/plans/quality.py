@@ -17,6 +17,96 @@ from shapescope.sources.tables import catalog, read_table, valid_points
 
 DAY_MICROS = 24 * 3600 * 1_000_000
 
+# DuckDB statement for the valid, de-duplicated points, shared by the oracles below.
+VALID_POINTS_SQL = """
+WITH valid AS (
+  SELECT DISTINCT ON (point_id) * FROM space_points
+  WHERE dataset_id IN (SELECT dataset_id FROM shape_datasets WHERE dataset_id IS NOT NULL)
+    AND isfinite(x) AND isfinite(y) AND isfinite(z)
+    AND isfinite(u) AND isfinite(v) AND isfinite(w)
+)
+"""
+
+DEDUPE_POINTS_SQL = """
+SELECT DISTINCT ON (point_id) point_id, dataset_id, captured_at, ingested_at,
+       x, y, z, u, v, w, source_file, capture_note
+FROM space_points
+"""
+
+POINT_QUALITY_SQL = """
+WITH known AS (
+  SELECT DISTINCT dataset_id FROM shape_datasets WHERE dataset_id IS NOT NULL
+), f AS (
+  SELECT p.dataset_id, p.point_id,
+    (x IS NULL OR y IS NULL OR z IS NULL OR u IS NULL OR v IS NULL OR w IS NULL) AS null_c,
+    (coalesce(isnan(x), false) OR coalesce(isnan(y), false) OR coalesce(isnan(z), false)
+     OR coalesce(isnan(u), false) OR coalesce(isnan(v), false) OR coalesce(isnan(w), false))
+      AS nan_c,
+    (coalesce(isinf(x), false) OR coalesce(isinf(y), false) OR coalesce(isinf(z), false)
+     OR coalesce(isinf(u), false) OR coalesce(isinf(v), false) OR coalesce(isinf(w), false))
+      AS inf_c,
+    captured_at IS NULL AS null_t,
+    coalesce(epoch_us(ingested_at) - epoch_us(captured_at) > 86400000000, false) AS late_t,
+    k.dataset_id IS NOT NULL AS known,
+    coalesce(isfinite(x) AND isfinite(y) AND isfinite(z) AND isfinite(u) AND isfinite(v)
+             AND isfinite(w), false) AS finite
+  FROM space_points p LEFT JOIN known k ON p.dataset_id = k.dataset_id
+), pp AS (
+  SELECT dataset_id, point_id, count(*) AS copies,
+    sum(null_c::INT) AS null_c, sum(nan_c::INT) AS nan_c, sum(inf_c::INT) AS inf_c,
+    sum(null_t::INT) AS null_t, sum(late_t::INT) AS late_t,
+    bool_or(known) AS known, bool_or(finite) AS finite
+  FROM f GROUP BY dataset_id, point_id
+)
+SELECT dataset_id, sum(copies)::BIGINT AS row_count, count(*)::BIGINT AS distinct_points,
+  (sum(copies) - count(*))::BIGINT AS repeated_rows, sum(null_c)::BIGINT AS null_coordinate,
+  sum(nan_c)::BIGINT AS nan_coordinate, sum(inf_c)::BIGINT AS infinite_coordinate,
+  NOT bool_or(known) AS unknown_dataset, sum(null_t)::BIGINT AS null_captured,
+  sum(late_t)::BIGINT AS late, sum((known AND finite)::INT)::BIGINT AS valid_points
+FROM pp GROUP BY dataset_id
+"""
+
+DATASET_PROFILE_SQL = VALID_POINTS_SQL + """
+, a AS (
+  SELECT dataset_id, count(*) AS n, [min(x), min(y), min(z), min(u), min(v), min(w)] AS lo,
+    [max(x), max(y), max(z), max(u), max(v), max(w)] AS hi,
+    [avg(x), avg(y), avg(z), avg(u), avg(v), avg(w)] AS mean,
+    min(captured_at) AS first_captured, max(captured_at) AS last_captured
+  FROM valid GROUP BY dataset_id
+)
+SELECT d.dataset_id, d.dataset_code, coalesce(a.n, 0)::BIGINT AS n, a.lo, a.hi, a.mean,
+       a.first_captured, a.last_captured
+FROM shape_datasets d LEFT JOIN a ON d.dataset_id = a.dataset_id
+WHERE d.n_axes = 6
+"""
+
+ASSEMBLE_FEATURES_SQL = """
+SELECT point_id, dataset_id, [x, y, z, u, v, w]::DOUBLE[] AS features FROM space_points
+WHERE isfinite(x) AND isfinite(y) AND isfinite(z) AND isfinite(u) AND isfinite(v) AND isfinite(w)
+"""
+
+ASSEMBLE_WIDE_FEATURES_SQL = """
+SELECT wp.vec_id, wp.dataset_id, wp.features
+FROM wide_points wp JOIN shape_datasets d ON wp.dataset_id = d.dataset_id
+WHERE wp.features IS NOT NULL AND len(wp.features) = d.n_axes
+  AND len(list_filter(wp.features, lambda e: e IS NULL OR NOT isfinite(e))) = 0
+"""
+
+CENTER_FEATURES_SQL = VALID_POINTS_SQL + """
+, m AS (SELECT avg(x) AS mx, avg(y) AS my, avg(z) AS mz, avg(u) AS mu, avg(v) AS mv,
+               avg(w) AS mw FROM valid)
+SELECT point_id, dataset_id, [x, y, z, u, v, w] AS features,
+       [x - mx, y - my, z - mz, u - mu, v - mv, w - mw] AS centered
+FROM valid CROSS JOIN m
+"""
+
+CENTER_FEATURES_BY_DATASET_SQL = VALID_POINTS_SQL + """
+, m AS (SELECT dataset_id, avg(x) AS mx, avg(y) AS my, avg(z) AS mz, avg(u) AS mu,
+               avg(v) AS mv, avg(w) AS mw FROM valid GROUP BY dataset_id)
+SELECT point_id, dataset_id, [x - mx, y - my, z - mz, u - mu, v - mv, w - mw] AS centered
+FROM valid JOIN m USING (dataset_id)
+"""
+
 
 def dedupe_points(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct point_id with every column as stored."""
