@@ -101,28 +101,42 @@ def dot_unrolled(features: str, vec: str, d: int) -> str:
     return dot_sql([f"{f}[{i}]" for i in range(d)], vec, d)
 
 
-def nearest_center(
+def center_distances(
     features: str, centers: str, d: int | None = None, k_max: int | None = None
-) -> tuple[Column, Column]:
-    """Index (0-based) and squared distance of the nearest centre.
-
-    ``centers`` names an array column of centre arrays. Ties go to the lower
-    index. With ``d`` and ``k_max`` known and small the comparison is unrolled
-    into plain arithmetic that whole-stage codegen compiles (built as SQL
-    text, parsed once on the JVM); otherwise it runs as higher-order array
-    functions.
+) -> Column:
+    """Squared Euclidean distance of the point to each centre, as an array.
+
+    ``centers`` names an array column of centre arrays. With ``d`` and
+    ``k_max`` known and small the distances are unrolled into plain
+    arithmetic that whole-stage codegen compiles (built as SQL text, parsed
+    once on the JVM); otherwise they come from higher-order array functions.
+    Slots past a group's own centre count are NULL.
     """
     if d is not None and k_max is not None and d * k_max <= UNROLL_LIMIT:
         f, c = _sql_name(features), _sql_name(centers)
         values = [f"{f}[{i}]" for i in range(d)]
-        # get() yields NULL for slots past a group's own centre count.
         dists = [sq_dist_sql(values, f"get({c}, {j})", d) for j in range(k_max)]
-        arr = "array(" + ", ".join(f"({t})" for t in dists) + ")"
-        best = F.expr(f"array_min({arr})")
-        idx = F.expr(f"CAST(array_position({arr}, array_min({arr})) - 1 AS INT)")
-        return idx, best
-    feats, cents = F.col(features), F.col(centers)
-    dists = F.transform(cents, lambda cc: array_sq_dist(feats, cc))
+        return F.expr("array(" + ", ".join(f"({t})" for t in dists) + ")")
+    feats = F.col(features)
+    return F.transform(F.col(centers), lambda cc: array_sq_dist(feats, cc))
+
+
+def nearest_of(dists: str) -> tuple[Column, Column]:
+    """Index (0-based, ties to the lower) and value of the smallest distance."""
+    best = F.array_min(F.col(dists))
+    idx = (F.array_position(F.col(dists), best) - F.lit(1)).cast("int")
+    return idx, best
+
+
+def nearest_center(
+    features: str, centers: str, d: int | None = None, k_max: int | None = None
+) -> tuple[Column, Column]:
+    """Index and squared distance of the nearest centre, as single expressions.
+
+    Prefer :func:`center_distances` into a column followed by
+    :func:`nearest_of`, which evaluates the distances once per row.
+    """
+    dists = center_distances(features, centers, d, k_max)
     best = F.array_min(dists)
     idx = (F.array_position(dists, best) - F.lit(1)).cast("int")
     return idx, best

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shapescope.functions.columns import nearest_center, uniform
+from shapescope.functions.columns import center_distances, nearest_of, uniform
 from shapescope.operators.attach import attach
 
 LOCAL_PLUS_PLUS_ITERATIONS = 30
@@ -113,8 +113,10 @@ def assign_nearest(
 ) -> DataFrame:
     """Attach each point's nearest centre of its group (ties to the lower index)."""
     joined = attach(points, group_centers, keys, known_rows=known_rows)
-    idx, dist2 = nearest_center(features, "centers", d, k_max)
-    out = joined.withColumn("cluster_id", idx.cast("int")).withColumn("distance", F.sqrt(dist2))
+    joined = joined.withColumn("_dists", center_distances(features, "centers", d, k_max))
+    idx, dist2 = nearest_of("_dists")
+    out = joined.withColumn("cluster_id", idx).withColumn("distance", F.sqrt(dist2))
+    out = out.drop("_dists")
     return out if keep_centers else out.drop("centers")
 
 

@@ -27,8 +27,12 @@ def materialize(df: DataFrame) -> DataFrame:
     Without one it is persisted (memory, then disk) and recomputed from its
     lineage if a block is lost.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpoint_dir(df.sparkSession):
+        # Persisting first lets the checkpoint write read the cached blocks
+        # instead of running the plan a second time.
+        saved = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return saved
     kept.count()
     return kept

@@ -120,7 +120,7 @@ def cluster_points(
     pass read the cleaned points instead of repeating the scan, the
     de-duplication shuffle or any parsing that produced them.
     """
-    points = materialize(points)
+    points = materialize(spread(points))
     fit = fit_grouped_kmeans(
         spark, points, groups, list(dataset_keys), d if d is not None else 0, "features",
         "point_id", seed=seed, max_iter=max_iter, tol=tol, cache=False,
@@ -130,6 +130,19 @@ def cluster_points(
     return ClusterContext(spark, points, list(dataset_keys), d, fit)
 
 
+def spread(points: DataFrame, key: str = "point_id") -> DataFrame:
+    """Hash-partition by ``key`` over at least the cluster's default parallelism.
+
+    The iterative passes that follow are map-side work on every point; a
+    small or single-file input (or adaptive coalescing of a small shuffle)
+    would otherwise leave them on one core. Larger inputs keep their own
+    partition count.
+    """
+    want = points.sparkSession.sparkContext.defaultParallelism
+    have = points.rdd.getNumPartitions()
+    return points.repartition(max(want, have), key) if have < want else points
+
+
 _CONTEXTS: dict[tuple, ClusterContext] = {}
 
 

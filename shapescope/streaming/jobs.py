@@ -23,7 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shapescope.functions.columns import AXES, all_finite, features_array, nearest_center
+from shapescope.functions.columns import (
+    AXES,
+    all_finite,
+    center_distances,
+    features_array,
+    nearest_of,
+)
 from shapescope.operators.materialize import checkpoint_dir
 from shapescope.sources.tables import SPACE_POINTS_SCHEMA, catalog, table_path
 
@@ -103,8 +109,9 @@ def group_centers(centers: DataFrame) -> DataFrame:
 def _assign(stream: DataFrame, centers: DataFrame, k_max: int) -> DataFrame:
     feats = stream.withColumn("features", features_array(AXES))
     joined = feats.join(F.broadcast(group_centers(centers)), ["dataset_id"])
-    idx, dist2 = nearest_center("features", "centers", len(AXES), k_max)
-    return joined.withColumn("cluster_id", idx).withColumn("distance", F.sqrt(dist2))
+    joined = joined.withColumn("_dists", center_distances("features", "centers", len(AXES), k_max))
+    idx, dist2 = nearest_of("_dists")
+    return joined.withColumn("cluster_id", idx).withColumn("distance", F.sqrt(dist2)).drop("_dists")
 
 
 def _k_max(centers: DataFrame) -> int:
