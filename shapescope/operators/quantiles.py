@@ -51,7 +51,15 @@ def exact_percentiles(
 ) -> DataFrame:
     """keys, ``col`` (index into ``cols``), ``p`` and the exact percentile ``value``."""
     keys = list(keys)
-    long = stack_values(df, keys, cols)
+    return exact_long(stack_values(df, keys, cols), keys, probs, gather_max, buckets)
+
+
+def exact_long(
+    long: DataFrame, keys: Sequence[str], probs: Sequence[float],
+    gather_max: int = GATHER_MAX, buckets: int = BUCKETS,
+) -> DataFrame:
+    """:func:`exact_percentiles` over long-form values (keys, ``col``, ``v``)."""
+    keys = list(keys)
     tkeys = [*keys, "col", "rank"]
 
     spans = long.groupBy(*keys, "col").agg(
@@ -128,21 +136,31 @@ def exact_percentiles(
 
 def approx_percentiles(
     df: DataFrame, keys: Sequence[str], cols: Sequence[str], probs: Sequence[float],
-    accuracy: int = 10_000,
+    accuracy: int = 10_000, exact_below: int = 2_000,
 ) -> DataFrame:
     """As :func:`exact_percentiles`, from Spark's mergeable quantile sketch.
 
-    The rank error is at most n / ``accuracy`` (0.01% of the group at the
-    default), and the sketch combines map-side like any other aggregate.
+    The sketch's rank error is at most n / ``accuracy`` (0.01% of the group
+    at the default) and it combines map-side like any other aggregate, so no
+    sort or gather of a large group is needed. A sketch answers with an
+    observed value rather than interpolating, which is within 0.1% of n in
+    rank only once n is large; groups of at most ``exact_below`` values are
+    small enough to gather, so they get the exact value instead.
     """
+    keys = list(keys)
     long = stack_values(df, keys, cols)
     wanted = F.array(*[F.lit(float(p)) for p in probs])
     agg = long.groupBy(*keys, "col").agg(
-        F.percentile_approx("v", wanted, accuracy).alias("vals")
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("v", wanted, accuracy).alias("vals")
     )
-    return agg.select(
+    agg = materialize(agg)
+    big = agg.where(F.col("_n") > exact_below).select(
         *keys, "col", F.posexplode("vals").alias("i", "value")
     ).select(*keys, "col", wanted[F.col("i")].alias("p"), "value")
+    small_keys = agg.where(F.col("_n") <= exact_below).select(*keys, "col")
+    small = exact_long(attach(long, small_keys, [*keys, "col"], how="left_semi"), keys, probs,
+                       gather_max=exact_below)
+    return small.unionByName(big)
 
 
 def wide_percentiles(long_pct: DataFrame, keys: Sequence[str], ncols: int, p: float) -> DataFrame:
