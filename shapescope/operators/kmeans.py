@@ -200,9 +200,9 @@ def fit_grouped_kmeans(
     keys = list(keys)
     d = d or None
     key_fields = [points.schema[k] for k in keys]
-    pts = attach(
-        points.select(*keys, pid, features), groups.select(*keys), keys, how="left_semi"
-    )
+    # No join to ``groups`` here: every pass joins the points to the centre
+    # table of the groups being fitted, which drops the points of other groups.
+    pts = points.select(*keys, pid, features)
     if cache:
         pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -224,7 +224,8 @@ def _fit(spark, pts, groups, keys, key_fields, d, features, pid, seed, max_iter,
     cands: dict[tuple, np.ndarray] = {}
     for r in first.collect():
         key = _key_of(r, keys)
-        cands[key] = np.array([r["c0"]], dtype=float)
+        if key in k_of:
+            cands[key] = np.array([r["c0"]], dtype=float)
 
     # Oversampling rounds: keep a point with probability 2k * cost / total cost.
     for step in range(1, init_steps + 1):
