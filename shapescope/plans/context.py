@@ -53,6 +53,8 @@ class ClusterContext:
     fit: KMeansFit
     _basis: DataFrame | None = field(default=None, repr=False)
     _summary: DataFrame | None = field(default=None, repr=False)
+    # Further small per-cluster tables derived from this fit, by name and setting.
+    tables: dict = field(default_factory=dict, repr=False)
 
     @property
     def keys(self) -> list[str]:

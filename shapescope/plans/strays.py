@@ -78,9 +78,16 @@ def _assigned(ctx: ClusterContext) -> DataFrame:
     return ctx.assigned().select("point_id", *KEYS, *AXES)
 
 
+def cluster_stray_model(ctx: ClusterContext, fence: float = FENCE, exact: bool = True):
+    """The per-cluster stray model of a context, computed once per setting."""
+    key = ("stray_model", fence, exact)
+    if key not in ctx.tables:
+        ctx.tables[key] = stray_model(_assigned(ctx), KEYS, fence, exact)
+    return ctx.tables[key]
+
+
 def stray_flags(ctx: ClusterContext, fence: float = FENCE, exact: bool = True) -> DataFrame:
-    pts = _assigned(ctx)
-    return flag_points(pts, stray_model(pts, KEYS, fence, exact), KEYS)
+    return flag_points(_assigned(ctx), cluster_stray_model(ctx, fence, exact), KEYS)
 
 
 def flag_strays(spark: SparkSession, root: str, fence: float = FENCE) -> DataFrame:
@@ -98,7 +105,7 @@ def flag_strays_approx(spark: SparkSession, root: str, fence: float = FENCE) ->
 def write_stray_model(spark: SparkSession, root: str, out: str, fence: float = FENCE) -> None:
     """Write centre, median point and fence per cluster for the stream job."""
     ctx = context(spark, root)
-    model = stray_model(_assigned(ctx), KEYS, fence, exact=True)
+    model = cluster_stray_model(ctx, fence, exact=True)
     model.join(ctx.centers().select(*KEYS, "center"), KEYS).write.mode("overwrite").parquet(out)
 
 
@@ -109,7 +116,7 @@ def axis_alignment(
     ctx = context(spark, root)
     pts = _assigned(ctx)
     if origin is None:
-        ref = materialize(median_points(pts, KEYS, exact=True))
+        ref = cluster_stray_model(ctx, FENCE, exact=True).select(*KEYS, "median")
         pts = attach(pts, ref, KEYS)
     else:
         pts = pts.withColumn("median", F.array(*[F.lit(float(v)) for v in origin]))
