@@ -17,7 +17,7 @@ INF = float("inf")
 
 # Above this many terms, distance and dot products use higher-order array
 # functions instead of unrolled arithmetic, to keep generated code small.
-UNROLL_LIMIT = 60
+UNROLL_LIMIT = 120
 
 
 def col_of(c: str | Column) -> Column:
