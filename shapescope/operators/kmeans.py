@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from shapescope.functions.columns import center_distances, nearest_of, uniform
 from shapescope.operators.attach import attach
+from shapescope.operators.local import small_frame
 
 LOCAL_PLUS_PLUS_ITERATIONS = 30
 
@@ -69,7 +70,7 @@ class KMeansFit:
                 T.StructField("cost", T.DoubleType()),
             ]
         )
-        return spark.createDataFrame(rows, schema)
+        return small_frame(spark, schema, rows)
 
     def group_centers(self, spark: SparkSession) -> DataFrame:
         """One row per group: keys and the array of its centres."""
@@ -98,7 +99,7 @@ def _centers_frame(
         [*key_fields, T.StructField("centers", T.ArrayType(T.ArrayType(T.DoubleType())))]
     )
     rows = [(*key, [[float(v) for v in c] for c in arr]) for key, arr in cents.items()]
-    return spark.createDataFrame(rows, schema)
+    return small_frame(spark, schema, rows)
 
 
 def assign_nearest(
@@ -237,10 +238,11 @@ def _fit(spark, pts, groups, keys, key_fields, d, features, pid, seed, max_iter,
             _key_of(r, keys): float(r["phi"] or 0.0)
             for r in near.groupBy(*keys).agg(F.sum(sq).alias("phi")).collect()
         }
-        info = spark.createDataFrame(
-            [(*key, float(phi.get(key, 0.0)), int(k_of[key])) for key in cands],
+        info = small_frame(
+            spark,
             T.StructType([*key_fields, T.StructField("phi", T.DoubleType()),
                           T.StructField("k", T.IntegerType())]),
+            [(*key, float(phi.get(key, 0.0)), int(k_of[key])) for key in cands],
         )
         sampled = (
             attach(near, info, keys, known_rows=len(cands))
