@@ -79,3 +79,26 @@ def test_separated_blobs_recovered_whatever_the_partitioning(spark):
         assert sorted(fits[0].clusters[key][1].tolist()) == [60, 60, 60]
     sil = silhouette(spark, _points(spark, rows), fits[0]).collect()
     assert all(0.8 < r["silhouette"] <= 1.0 for r in sil)
+
+
+def test_silhouette_matches_brute_force(spark):
+    rng = np.random.default_rng(9)
+    pts = np.vstack([rng.normal(size=(40, 3)) + off for off in ([0, 0, 0], [4, 0, 0], [0, 5, 1])])
+    pts = pts + 1e5
+    rows = [(0, list(p)) for p in pts]
+    groups = spark.createDataFrame([(0, 3)], "g int, k int")
+    df = _points(spark, rows)
+    fit = fit_grouped_kmeans(spark, df, groups, ["g"], 3)
+    got = silhouette(spark, df, fit).collect()[0]["silhouette"]
+    assigned = fit.assign(spark, df).orderBy("point_id").toPandas()["cluster_id"].to_numpy()
+    d2 = ((pts[:, None, :] - pts[None, :, :]) ** 2).sum(axis=2)
+    scores = []
+    for i in range(len(pts)):
+        own = assigned == assigned[i]
+        if own.sum() == 1:
+            scores.append(0.0)
+            continue
+        a = d2[i, own].sum() / (own.sum() - 1)
+        b = min(d2[i, assigned == c].mean() for c in set(assigned) if c != assigned[i])
+        scores.append((b - a) / max(a, b))
+    assert got == pytest.approx(float(np.mean(scores)), rel=1e-6)
