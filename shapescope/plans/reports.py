@@ -182,38 +182,43 @@ def global_pca_views(spark: SparkSession, root: str, bins: int = 50) -> DataFram
 # --- choosing k ---------------------------------------------------------------------
 
 
-def k_sweep(spark: SparkSession, root: str, ks: tuple[int, ...] = tuple(range(2, 10)),
-            seed: int = 101) -> DataFrame:
-    """Cost and silhouette of k-means per dataset for each k; the best k flagged.
-
-    All (dataset, k) pairs are fitted together as groups of one grouped fit,
-    so the sweep takes the passes of a single fit, not one fit per k.
+def sweep_k(spark: SparkSession, points: DataFrame, keys: list[str], groups: DataFrame,
+            ks: tuple[int, ...] = tuple(range(2, 10)), seed: int = 101,
+            d: int = D) -> DataFrame:
+    """Cost and silhouette of k-means for each k in every group; the best k flagged.
+
+    ``points`` holds the group keys, ``point_id`` and ``features``; ``groups``
+    the group keys. All (group, k) pairs are fitted together as the groups of
+    one grouped fit, so the sweep takes the passes of a single fit, not one
+    fit per k. The best k has the highest silhouette, ties to the smaller k.
     """
-    from shapescope.functions.columns import features_array
-
-    cat = catalog(spark, root)
-    pts = valid_points(read_table(spark, root, "space_points"), cat)
     kcol = F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("sweep_k")
-    pts = materialize(
-        pts.select("point_id", "dataset_id", features_array(AXES).alias("features"), kcol)
-    )
-    groups = six_axis_groups(cat).select("dataset_id").select("dataset_id", kcol)
-    groups = groups.withColumn("k", F.col("sweep_k"))
-    keys = ["dataset_id", "sweep_k"]
-    fit = fit_grouped_kmeans(spark, pts, groups, keys, D, seed=seed, cache=False)
+    pts = materialize(points.select(*keys, "point_id", "features", kcol))
+    grid = groups.select(*keys, kcol).withColumn("k", F.col("sweep_k"))
+    fkeys = [*keys, "sweep_k"]
+    fit = fit_grouped_kmeans(spark, pts, grid, fkeys, d, seed=seed, cache=False)
     costs = spark.createDataFrame(
         [(*key, float(v[2].sum())) for key, v in fit.clusters.items()],
         T.StructType([*fit.key_fields, T.StructField("cost", T.DoubleType())]),
     )
-    sil = silhouette(spark, pts, fit)
-    out = costs.join(sil, keys, "left")
+    out = costs.join(silhouette(spark, pts, fit), fkeys, "left")
     from pyspark.sql import Window
 
-    w = Window.partitionBy("dataset_id").orderBy(F.col("silhouette").desc_nulls_last(),
-                                                  F.col("sweep_k"))
+    w = Window.partitionBy(*keys).orderBy(F.col("silhouette").desc_nulls_last(), F.col("sweep_k"))
     ranked = out.withColumn("_rk", F.row_number().over(w))
     return ranked.select(
-        "dataset_id", F.col("sweep_k").cast("int").alias("k"), "cost", "silhouette",
+        *keys, F.col("sweep_k").cast("int").alias("k"), "cost", "silhouette",
         ((F.col("_rk") == 1) & F.col("silhouette").isNotNull()).alias("is_best"),
     )
 
+
+def k_sweep(spark: SparkSession, root: str, ks: tuple[int, ...] = tuple(range(2, 10)),
+            seed: int = 101) -> DataFrame:
+    """Cost and silhouette per dataset for k = 2..9, with the best k flagged."""
+    from shapescope.functions.columns import features_array
+
+    cat = catalog(spark, root)
+    pts = valid_points(read_table(spark, root, "space_points"), cat)
+    pts = pts.withColumn("features", features_array(AXES))
+    groups = six_axis_groups(cat).select("dataset_id")
+    return sweep_k(spark, pts, ["dataset_id"], groups, ks, seed)
