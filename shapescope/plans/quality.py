@@ -114,7 +114,7 @@ def dedupe_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_deduped(spark: SparkSession, root: str, out: str) -> None:
-    dedupe_points(spark, root).write.mode("overwrite").parquet(out)
+    dedupe_points(spark, root).write.mode("errorifexists").parquet(out)
 
 
 def _any(cols, pred) -> F.Column:

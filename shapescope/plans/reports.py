@@ -45,25 +45,46 @@ def find_shapes_by_dataset(spark: SparkSession, root: str) -> DataFrame:
                       "shape")
 
 
-def write_shape_analysis(spark: SparkSession, root: str, out: str) -> None:
-    """Write assignments, bases and reports, each partitioned by dataset_id.
-
-    Partitions are overwritten dynamically, so a rerun replaces exactly the
-    datasets it covers and leaves the others untouched.
+def write_shape_analysis(spark: SparkSession, root: str, out: str) -> list[int]:
+    """Write assignments, bases and reports, partitioned by dataset_id, to ``out``.
+
+    ``out`` is a versioned table (:mod:`shapescope.sources.versioned`): each
+    run writes a fresh part and then switches the manifest entry of every
+    dataset it covers, so a rerun replaces exactly those datasets' results,
+    the others stay as they were, and nothing is deleted. Returns the
+    dataset ids written.
     """
     from shapescope.plans.shapes import kmeans_assign, pca_fit as basis_rows
-
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        for name, df in (
-            ("assignments", kmeans_assign(spark, root)),
-            ("basis", basis_rows(spark, root)),
-            ("report", find_shapes_by_dataset(spark, root)),
-        ):
-            df.write.mode("overwrite").partitionBy("dataset_id").parquet(f"{out}/{name}")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    from shapescope.sources import versioned
+
+    part = versioned.new_part()
+    report = find_shapes_by_dataset(spark, root)
+    for name, df in (
+        ("assignments", kmeans_assign(spark, root)),
+        ("basis", basis_rows(spark, root)),
+        ("report", report),
+    ):
+        df.write.mode("errorifexists").partitionBy("dataset_id").parquet(f"{out}/{part}/{name}")
+    done = [int(r[0]) for r in spark.read.parquet(f"{out}/{part}/report")
+            .select("dataset_id").distinct().collect()]
+    versioned.commit(spark, out, {str(d): part for d in done})
+    return done
+
+
+def read_shape_analysis(spark: SparkSession, out: str, name: str = "report") -> DataFrame:
+    """The current rows of one table written by :func:`write_shape_analysis`."""
+    from shapescope.sources import versioned
+
+    manifest = versioned.current(spark, out)
+    parts = []
+    for folder in sorted(set(manifest.values())):
+        ids = [int(k) for k, v in manifest.items() if v == folder]
+        df = spark.read.parquet(f"{out}/{folder}/{name}")
+        parts.append(df.where(F.col("dataset_id").isin(ids)))
+    result = parts[0]
+    for df in parts[1:]:
+        result = result.unionByName(df)
+    return result
 
 
 def shape_report_trimmed(spark: SparkSession, root: str, fence: float = FENCE) -> DataFrame:

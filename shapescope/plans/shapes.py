@@ -48,7 +48,7 @@ def kmeans_fit(spark: SparkSession, root: str, seed: int = 101) -> DataFrame:
 def write_centers(spark: SparkSession, root: str, out: str, seed: int = 101) -> DataFrame:
     """Write the centres table that the assignment and stream jobs read."""
     df = kmeans_fit(spark, root, seed)
-    df.write.mode("overwrite").parquet(out)
+    df.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -59,7 +59,7 @@ def kmeans_assign(spark: SparkSession, root: str) -> DataFrame:
 
 def write_assignments(spark: SparkSession, root: str, out: str) -> None:
     """Write the assignments partitioned by dataset_id."""
-    kmeans_assign(spark, root).write.mode("overwrite").partitionBy("dataset_id").parquet(out)
+    kmeans_assign(spark, root).write.mode("errorifexists").partitionBy("dataset_id").parquet(out)
 
 
 def cluster_centers(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +112,7 @@ def pca_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_basis(spark: SparkSession, root: str, out: str) -> None:
-    pca_fit(spark, root).write.mode("overwrite").parquet(out)
+    pca_fit(spark, root).write.mode("errorifexists").parquet(out)
 
 
 def pca_project(spark: SparkSession, root: str) -> DataFrame:
@@ -234,7 +234,7 @@ def shape_measure(spark: SparkSession, root: str) -> DataFrame:
 def write_score_views(spark: SparkSession, root: str, out: str) -> None:
     """Write the 1-D, 2-D and 3-D score view tables, partitioned by dataset."""
     for name, fn in (("view_1d", view_1d), ("view_2d", view_2d), ("view_3d", view_3d)):
-        fn(spark, root).write.mode("overwrite").partitionBy("dataset_id").parquet(f"{out}/{name}")
+        fn(spark, root).write.mode("errorifexists").partitionBy("dataset_id").parquet(f"{out}/{name}")
 
 
 # --- diagnosis ---------------------------------------------------------------

@@ -106,7 +106,7 @@ def write_stray_model(spark: SparkSession, root: str, out: str, fence: float = F
     """Write centre, median point and fence per cluster for the stream job."""
     ctx = context(spark, root)
     model = cluster_stray_model(ctx, fence, exact=True)
-    model.join(ctx.centers().select(*KEYS, "center"), KEYS).write.mode("overwrite").parquet(out)
+    model.join(ctx.centers().select(*KEYS, "center"), KEYS).write.mode("errorifexists").parquet(out)
 
 
 def axis_alignment(

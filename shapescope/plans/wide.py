@@ -88,8 +88,8 @@ def write_wide_report(spark: SparkSession, root: str, out: str, quarantine_out:
     """Write the per-cluster report and the invalid wide rows."""
     from shapescope.plans.quality import wide_rows
 
-    find_shapes_wide(spark, root).write.mode("overwrite").parquet(out)
+    find_shapes_wide(spark, root).write.mode("errorifexists").parquet(out)
     wide_rows(spark, root).where(F.col("reason") != "valid").select(
         "vec_id", "dataset_id", "reason"
-    ).write.mode("overwrite").parquet(quarantine_out)
+    ).write.mode("errorifexists").parquet(quarantine_out)
 

@@ -15,7 +15,6 @@ result over the whole table.
 
 from __future__ import annotations
 
-import json
 import tempfile
 import uuid
 
@@ -31,6 +30,7 @@ from shapescope.functions.columns import (
     nearest_of,
 )
 from shapescope.operators.materialize import checkpoint_dir
+from shapescope.sources import versioned
 from shapescope.sources.tables import SPACE_POINTS_SCHEMA, catalog, table_path
 
 # Columns of the ingested points table, in order.
@@ -155,7 +155,9 @@ def start_counts(spark, source, cat, centers, out, checkpoint, max_files_per_tri
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        part = versioned.new_part()
+        batch.write.mode("errorifexists").parquet(f"{out}/{part}")
+        versioned.commit(spark, out, {"counts": part})
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(write)
@@ -168,7 +170,7 @@ def cluster_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     centers = _stored_centers(spark, root, base)
     _run(start_counts(spark, table_path(root, "space_points"), catalog(spark, root), centers,
                       f"{base}/counts", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/counts")
+    return versioned.read(spark, f"{base}/counts", COUNT_SCHEMA)
 
 
 def start_stray_flags(spark, source, cat, model, out, checkpoint, max_files_per_trigger=None,
@@ -212,61 +214,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def _write_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file by writing a sibling and renaming it into place."""
-    fs, p = _fs(spark, path)
-    tmp_path = f"{path}.{uuid.uuid4().hex}.tmp"
-    fs_tmp, tmp = _fs(spark, tmp_path)
-    out = fs_tmp.create(tmp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not commit {path}")
-
-
 REPORT_COLUMNS = ["dataset_id", "cluster_id", "n", "dimension", "shape", "extents"]
+REPORT_SCHEMA = ("dataset_id bigint, cluster_id int, n bigint, dimension int, shape string, "
+                 "extents array<double>")
+COUNT_SCHEMA = "dataset_id bigint, cluster_id int, n bigint"
 
 
 def read_report(spark: SparkSession, table: str) -> DataFrame:
-    """The current report table: the batch folder the manifest names per dataset."""
-    manifest = json.loads(_read_text(spark, f"{table}/_manifest.json") or "{}")
-    folders = sorted(set(manifest.values()))
-    schema = "dataset_id bigint, cluster_id int, n bigint, dimension int, shape string, " \
-             "extents array<double>"
-    if not folders:
-        return spark.createDataFrame([], schema)
-    parts = []
-    for folder in folders:
-        ids = [int(k) for k, v in manifest.items() if v == folder]
-        df = spark.read.schema(schema).parquet(f"{table}/{folder}")
-        parts.append(df.where(F.col("dataset_id").isin(ids)))
-    out = parts[0]
-    for df in parts[1:]:
-        out = out.unionByName(df)
-    return out
+    """The current report table: each dataset's rows from the part the manifest names."""
+    return versioned.read(spark, table, REPORT_SCHEMA, key="dataset_id")
 
 
 def refresh_reports(spark: SparkSession, points: DataFrame, cat: DataFrame, table: str,
@@ -276,7 +232,7 @@ def refresh_reports(spark: SparkSession, points: DataFrame, cat: DataFrame, tabl
     ``points`` is the point table so far. The points already reported are
     kept in ``<table>/_seen``; a dataset with any point outside it is refitted
     over all its valid points and its rows are written to a new batch
-    folder. The manifest, which names the batch folder of every dataset, is
+    folder. The manifest, which names the part folder of every dataset, is
     then replaced in one rename, so a refresh that stops midway leaves the
     table as it was, and other datasets' files are never rewritten.
     Returns the refreshed dataset ids.
@@ -300,11 +256,9 @@ def refresh_reports(spark: SparkSession, points: DataFrame, cat: DataFrame, tabl
     groups = six_axis_groups(cat).where(ids)
     ctx = cluster_points(spark, pts, ["dataset_id"], groups, len(AXES), seed)
     rows = _report_columns(diagnose_summary(ctx.summary())).select(*REPORT_COLUMNS)
-    batch = f"batch-{uuid.uuid4().hex[:16]}"
-    rows.write.mode("overwrite").parquet(f"{table}/{batch}")
-    manifest = json.loads(_read_text(spark, f"{table}/_manifest.json") or "{}")
-    manifest.update({str(int(d)): batch for d in changed})
-    _write_atomic(spark, f"{table}/_manifest.json", json.dumps(manifest, sort_keys=True))
+    part = versioned.new_part()
+    rows.write.mode("errorifexists").parquet(f"{table}/{part}")
+    versioned.commit(spark, table, {str(int(d)): part for d in changed})
     new.write.mode("append").parquet(seen_path)
     return [int(d) for d in changed]
 

@@ -78,11 +78,11 @@ def test_refresh_replaces_only_changed_datasets(spark, sf0001, scratch):
                  .distinct().orderBy("dataset_id").limit(5).collect()]
     early = pts.where(~F.col("dataset_id").isin(first_ids) | F.col("dataset_id").isNull())
     jobs.refresh_reports(spark, early, cat, table)
-    import json
+    from shapescope.sources import versioned
 
-    before = json.load(open(os.path.join(table, "_manifest.json")))
+    before = versioned.current(spark, table)
     changed = jobs.refresh_reports(spark, pts, cat, table)
-    after = json.load(open(os.path.join(table, "_manifest.json")))
+    after = versioned.current(spark, table)
     assert sorted(changed) == sorted(first_ids)
     for k, v in before.items():
         if int(k) not in first_ids:
@@ -94,3 +94,38 @@ def test_refresh_replaces_only_changed_datasets(spark, sf0001, scratch):
     got = jobs.read_report(spark, table).select("dataset_id", "cluster_id", "n", "dimension")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_counts_stream_equals_batch_sizes(spark, sf0001, scratch):
+    paths = _arrivals(spark, sf0001, os.path.join(scratch, "arrivals"), parts=3)
+    src, out, ck = (os.path.join(scratch, n) for n in ("src", "out", "ck"))
+    centers = kmeans_fit(spark, sf0001)
+    cat = catalog(spark, sf0001)
+    _feed(paths, src, 2)
+    jobs._run(jobs.start_counts(spark, src, cat, centers, out, ck, max_files_per_trigger=1))
+    _feed(paths, src, 3)
+    jobs._run(jobs.start_counts(spark, src, cat, centers, out, ck, max_files_per_trigger=1))
+    from shapescope.plans.shapes import cluster_sizes
+    from shapescope.sources import versioned
+
+    got = versioned.read(spark, out, jobs.COUNT_SCHEMA)
+    want = cluster_sizes(spark, sf0001)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+
+
+def test_shape_analysis_rerun_replaces_its_datasets(spark, sf0001, scratch):
+    from shapescope.plans.reports import find_shapes_by_dataset, read_shape_analysis
+    from shapescope.plans.reports import write_shape_analysis
+    from shapescope.sources import versioned
+
+    out = os.path.join(scratch, "analysis")
+    first = write_shape_analysis(spark, sf0001, out)
+    v1 = versioned.current(spark, out)
+    second = write_shape_analysis(spark, sf0001, out)
+    v2 = versioned.current(spark, out)
+    assert sorted(first) == sorted(second) and set(v1) == set(v2)
+    assert all(v1[k] != v2[k] for k in v1)
+    got = read_shape_analysis(spark, out, "report").select("dataset_id", "cluster_id", "n")
+    want = find_shapes_by_dataset(spark, sf0001).select("dataset_id", "cluster_id", "n")
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
