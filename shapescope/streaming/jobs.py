@@ -40,7 +40,11 @@ POINT_COLUMNS = [
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's sink and checkpoint, under the shared checkpoint folder."""
+    """A fresh folder for a job's sink and checkpoint, under the shared checkpoint folder.
+
+    Falls back to a new local temporary folder only when the session names
+    no shared folder at all, as a single-machine session may not.
+    """
     base = checkpoint_dir(spark) or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     if not base:
         base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
