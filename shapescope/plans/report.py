@@ -1,6 +1,6 @@
 """Shape reports for a single unlabelled point set.
 
-:func:`point_set_report` is the reference analysis in one call: cluster the
+:func:`point_set_report` is the whole shape analysis in one call: cluster the
 points into ``k`` groups, fit each group's principal components, and report
 each cluster's size, variance shares, dimension and extents.
 """
