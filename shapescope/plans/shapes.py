@@ -95,6 +95,12 @@ def cluster_size_summary(spark: SparkSession, root: str) -> DataFrame:
     return basis.select(*KEYS, F.col("mean").alias("center"), "n").orderBy(*KEYS)
 
 
+def write_size_summary(spark: SparkSession, root: str, centers_out: str, sizes_out: str) -> None:
+    """Write the centres table and the sizes table of the per-dataset fit."""
+    kmeans_fit(spark, root).write.mode("errorifexists").parquet(centers_out)
+    cluster_sizes(spark, root).write.mode("errorifexists").parquet(sizes_out)
+
+
 # --- spread and principal components ---------------------------------------
 
 
