@@ -51,6 +51,7 @@ class ClusterContext:
     dataset_keys: list[str]
     d: int | None
     fit: KMeansFit
+    _assigned: DataFrame | None = field(default=None, repr=False)
     _basis: DataFrame | None = field(default=None, repr=False)
     _summary: DataFrame | None = field(default=None, repr=False)
     # Further small per-cluster tables derived from this fit, by name and setting.
@@ -64,8 +65,15 @@ class ClusterContext:
         return self.points
 
     def assigned(self) -> DataFrame:
-        """Points with ``cluster_id`` (nearest centre) and ``distance`` to it."""
-        return self.fit.assign(self.spark, self.points)
+        """Points with ``cluster_id`` (nearest centre) and ``distance`` to it.
+
+        Computed once and materialised: every later pass (basis, summary,
+        strays, views, reports) reads the assignment instead of evaluating
+        the distances to all centres again.
+        """
+        if self._assigned is None:
+            self._assigned = materialize(self.fit.assign(self.spark, self.points))
+        return self._assigned
 
     def centers(self) -> DataFrame:
         return self.fit.centers_table(self.spark)

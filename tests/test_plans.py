@@ -21,7 +21,7 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
 
 def test_per_point_passes_run_no_python(spark, sf0001):
     ctx = space_points_context(spark, sf0001)
-    for df in (ctx.assigned(), ctx.scored()):
+    for df in (ctx.fit.assign(spark, ctx.points), ctx.scored()):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
         assert "BroadcastHashJoin" in plan
