@@ -16,13 +16,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shapescope.llm.joins import without
+from shapescope.llm.logistic import Logistic, fit_logistic
 from shapescope.llm.text import chunks, utf8, word_hashes
 
 FIT_ROWS = 20_000
@@ -90,43 +90,6 @@ def meta_view(source: pa.Array, lang: pa.Array, n_chars: pa.Array) -> np.ndarray
     return out
 
 
-@dataclass
-class Logistic:
-    """A ridge-penalised logistic regression on standardised features."""
-
-    centre: np.ndarray
-    scale: np.ndarray
-    weights: np.ndarray
-
-    def margin(self, x: np.ndarray) -> np.ndarray:
-        return ((x - self.centre) / self.scale) @ self.weights[1:] + self.weights[0]
-
-    def chance(self, x: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.margin(x), -30, 30)))
-
-
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 25) -> Logistic:
-    """Newton steps; with labels of one kind only, the smoothed share of that kind."""
-    centre, scale = x.mean(axis=0), x.std(axis=0)
-    scale = np.where(scale > 1e-9, scale, 1.0)
-    z = np.column_stack([np.ones(len(x)), (x - centre) / scale])
-    share = (y.sum() + 1) / (len(y) + 2)
-    w = np.zeros(z.shape[1])
-    w[0] = np.log(share / (1 - share))
-    if 0 < y.sum() < len(y):
-        penalty = np.full(z.shape[1], ridge)
-        penalty[0] = 1e-6
-        for _ in range(steps):
-            p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
-            slope = z.T @ (y - p) - penalty * w
-            curve = (z * (p * (1 - p))[:, None]).T @ z + np.diag(penalty)
-            step = np.linalg.solve(curve, slope)
-            w += step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
-            if np.abs(step).max() < 1e-6:
-                break
-    return Logistic(centre, scale, w)
-
-
 def _confident(model: Logistic, x: np.ndarray, free: np.ndarray, share: float, n: int) -> dict[int, float]:
     """The free rows that ``model`` is surest of, in the classes' known proportion."""
     p = model.chance(x)
@@ -207,12 +170,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", labe
     others = others.join(marked, "id", "left_anti").select("id", F.lit(None).cast("double").alias("label"))
     wanted = F.broadcast(marked.unionByName(others).distinct().checkpoint())
     rows = _inputs(docs, id_col).join(wanted, "id").select("id", "text", "source", "lang", "n_chars", "label")
-    seen: pd.DataFrame = rows.mapInArrow(_describe, "label double, text array<double>, meta array<double>").toPandas()
-    label = seen["label"].to_numpy(float)
+    seen = rows.mapInArrow(_describe, "label double, text array<double>, meta array<double>").toArrow()
+    label = seen["label"].to_numpy().astype(float)
     if np.isnan(label).all():
         return None
-    order = np.lexsort(np.stack(seen["text"]).T)
-    return co_train(np.stack(seen["text"])[order], np.stack(seen["meta"])[order], label[order])
+    text, meta = (seen[c].combine_chunks().flatten().to_numpy().reshape(len(label), -1) for c in ("text", "meta"))
+    order = np.lexsort([label, *text.T])
+    return co_train(text[order], meta[order], label[order])
 
 
 def _inputs(docs: DataFrame, id_col: str) -> DataFrame:

@@ -6,10 +6,23 @@ and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shapescope.llm import boilerplate, decontaminate, mixing, near_duplicates, quality
+from shapescope.llm import (
+    boilerplate,
+    decontaminate,
+    language,
+    main_text,
+    mixing,
+    near_duplicates,
+    outliers,
+    pseudonyms,
+    quality,
+    toxicity,
+)
+
+PSEUDONYM_KEY = "replace this key with a secret of your own"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -21,6 +34,47 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, root, "documents"))
 
 
+def _dealt(parts: int) -> Column:
+    """A document's share of the rows, 0 to ``parts`` - 1, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document; a quarter of the rows is held out from training."""
+    docs = _table(spark, root, "documents")
+    held_out = _dealt(4) == 2
+    model = language.train(docs.where(~held_out))
+    found = language.identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), F.coalesce("language", F.lit("und")).alias("lang_pred"),
+                        F.col("certainty").alias("score"), "rejected")
+
+
+def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with personal data replaced by format-preserving pseudonyms."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, PSEUDONYM_KEY)
+
+
+def text_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every document by fixed rules and by its distance from its language and source."""
+    return outliers.judge_texts(_table(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document for toxicity; a third of the labels is held out from training."""
+    docs = _table(spark, root, "documents")
+    held_out = _dealt(3) == 1
+    model = toxicity.train(docs, _table(spark, root, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(_table(spark, root, "pages"))
+
+
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document enter a mix of the sources by weight."""
     mixed = mixing.mix_sources(_table(spark, root, "documents"))
