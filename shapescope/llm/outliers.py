@@ -17,9 +17,11 @@ from shapescope.llm.joins import attach
 SYMBOLS = "#*$%&|<>"
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 5
+PLACE_BITS = 24
 CORE = 0.75
 STEPS = 4
-CUTOFF = 60.0
+#: Four normal statistics exceed it five times in a million texts.
+CUTOFF = 30.0
 BORROWED = 20.0
 
 #: The statistics that are compared, and the least spread that each is given:
@@ -37,34 +39,42 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _again(values: Column, same) -> Column:
+    """The elements of a sorted array that are the ``same`` as a neighbour."""
+    return F.filter(values, lambda x, i: (i > 0) & same(x, F.get(values, F.greatest(i - 1, F.lit(0))))
+                    | F.coalesce(same(x, F.get(values, i + 1)), F.lit(False)))
+
+
 def _covered(hashes: Column) -> Column:
     """The number of words in windows whose hash occurs twice or more."""
-    def positions(marked: Column) -> Column:
-        same = lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False))
-        again = F.filter(marked, lambda x, i: (i > 0) & same(x, F.get(marked, F.greatest(i - 1, F.lit(0))))
-                         | same(x, F.get(marked, i + 1)))
-        return F.sort_array(F.transform(again, lambda x: x["at"]))
+    high, low = F.lit(-(1 << PLACE_BITS)), F.lit((1 << PLACE_BITS) - 1)
+
+    def candidates(packed: Column) -> Column:
+        """Windows that agree in the upper bits of their hashes, with the whole hash."""
+        close = _again(packed, lambda x, y: x.bitwiseXOR(y).bitwiseAND(high) == 0)
+        return F.sort_array(F.transform(close, lambda x: F.struct(
+            F.get(hashes, x.bitwiseAND(low).cast("int")).alias("hash"), x.bitwiseAND(low).cast("int").alias("at"))))
 
     def words(starts: Column) -> Column:
         gaps = F.transform(starts, lambda x, i: F.least(
             F.lit(WINDOW), F.coalesce(F.get(starts, i + 1) - x, F.lit(WINDOW))))
         return F.aggregate(gaps, F.lit(0), lambda a, b: a + b)
 
-    marked = F.sort_array(F.transform(hashes, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
-    return _let(marked, lambda m: _let(positions(m), words))
-
+    # Plain numbers sort much faster than pairs, so the hash's upper bits and the place share one.
+    packed = F.sort_array(F.transform(hashes, lambda x, i: x.bitwiseAND(high).bitwiseOR(i.cast("long"))))
+    return _let(packed, lambda p: _let(candidates(p), lambda marked: _let(
+        F.sort_array(F.transform(_again(marked, lambda x, y: x["hash"] == y["hash"]), lambda x: x["at"])), words)))
 
-def _repeated_words(text: Column) -> Column:
-    """The words that lie in five-word windows found twice or more in the text."""
-    def windows(words: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW),
-                           lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW))))
 
-    def of(words: Column) -> Column:
-        return F.when(F.size(words) <= WINDOW, 0).otherwise(_let(windows(words), lambda h: F.when(
-            F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(_covered(h))))
+def _repeated(words: Column) -> Column:
+    """How many of ``words`` lie in five-word windows found twice or more."""
+    def windows(hashes: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(hashes) - WINDOW),
+                           lambda i: F.xxhash64(*(F.get(hashes, i + k) for k in range(WINDOW))))
 
-    return _let(F.filter(F.split(text, SPACE), lambda w: w != ""), of)
+    return F.when(F.size(words) <= WINDOW, 0).otherwise(
+        _let(F.transform(words, lambda w: F.xxhash64(w)), lambda each: _let(windows(each), lambda h: F.when(
+            F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(_covered(h)))))
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -76,13 +86,13 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    return docs.withColumns({
-        "n_words": F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long"),
-        "word_chars": F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-        "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": _repeated_words(text).cast("long"),
-    })
+    counts = _let(F.filter(F.split(text, SPACE), lambda w: w != ""), lambda words: F.struct(
+        F.size(words).cast("long").alias("n_words"),
+        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
+        _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        _repeated(words).cast("long").alias("n_repeat_words")))
+    return docs.select("*", F.inline(F.array(counts)))
 
 
 def _moments(names: list[str]) -> list[Column]:

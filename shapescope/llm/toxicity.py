@@ -39,6 +39,9 @@ LOOKALIKES = {
 
 FIT_ROWS = 20_000
 DEFAULT_WEIGHT = 3.0
+LEAST_TEXTS = 5
+#: A learned word is at least e^5, about 150, times as common in toxic texts.
+LEAST_ODDS = 5.0
 
 
 def _fold_table() -> np.ndarray:
@@ -116,10 +119,10 @@ class ToxicityModel:
 
 def weigh(counts: dict[str, tuple[int, int]], n_toxic: int, n_clean: int,
           lexicon: tuple[str, ...] = LEXICON) -> dict[str, float]:
-    """Weights of folded words, from the numbers of toxic and clean texts that have each.
+    """Weights of folded words, from the numbers of toxic and of clean texts that have each.
 
-    A word joins the lexicon if at least three toxic texts have it, more than
-    clean ones do, and its log odds are five standard errors above zero. A
+    A word joins the lexicon if at least LEAST_TEXTS toxic texts have it, more
+    than clean ones do, and its log odds exceed five standard errors and LEAST_ODDS. A
     word of ``lexicon`` in fewer texts keeps DEFAULT_WEIGHT.
     """
     weights = {fold(w): DEFAULT_WEIGHT for w in lexicon}
@@ -128,19 +131,26 @@ def weigh(counts: dict[str, tuple[int, int]], n_toxic: int, n_clean: int,
         error = np.sqrt(1 / (a + 0.5) + 1 / (b + 0.5))
         if word in weights and a + b >= 3:
             weights[word] = max(float(odds), 0.0)
-        elif a >= 3 and a > b and odds > max(5 * error, 3.0) and len(word) > 2:
+        elif a >= LEAST_TEXTS and a > b and odds > max(5 * error, LEAST_ODDS) and len(word) > 2:
             weights[word] = float(odds)
     return {w: x for w, x in weights.items() if x > 0}
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every text's words; of toxic texts with the words around them and the text's id."""
     for batch in batches:
-        counts = Counter((word, label) for text, label in zip(*(c.to_pylist() for c in batch.columns))
-                         for word in set(fold(text).split()))
-        words = sorted({w for w, _ in counts})
+        found, clean = set(), Counter()
+        for text, label, of in zip(*(c.to_pylist() for c in batch.columns)):
+            words = fold(text).split()
+            if label:
+                found.update((w, f"{a} {b}", of) for w, a, b in zip(words, ["", *words[:-1]], [*words[1:], ""]))
+            else:
+                clean.update(set(words))
+        rows = [(*x, 0) for x in found] + [(w, None, None, n) for w, n in clean.items()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.string()), pa.array([counts[w, 1] for w in words], pa.int64()),
-             pa.array([counts[w, 0] for w in words], pa.int64())], ["word", "toxic", "clean"])
+            [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
+                (pa.string(), pa.string(), pa.int64(), pa.int64()))],
+            ["word", "around", "text", "clean"])
 
 
 def _match(weights: dict[str, float], exceptions: tuple[str, ...]):
@@ -166,14 +176,16 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         "id is not null and label in (0, 1)").groupBy("id").agg(F.max("label").alias("label")).orderBy(
         F.xxhash64("id"), "id").limit(fit_rows)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        F.broadcast(chosen), "id").where("text is not null").select("text", "label").checkpoint()
+        F.broadcast(chosen), "id").where("text is not null").select("text", "label", F.xxhash64("id").alias("of")).checkpoint()
     n = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     n_toxic, n_clean = n.get(1, 0), n.get(0, 0)
-    counts = rows.mapInArrow(_count_words, "word string, toxic long, clean long").groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    # Near copies of a toxic text have the same words in the same places: they are one witness.
+    counts = rows.mapInArrow(_count_words, "word string, around string, text long, clean long").groupBy(
+        "word", "around").agg(F.min("text").alias("text"), F.sum("clean").alias("clean")).groupBy("word").agg(
+        F.count_distinct("text").alias("toxic"), F.sum("clean").alias("clean"))
     # Rarer words cannot reach the evidence that `weigh` asks for.
     known = [fold(w) for w in lexicon]
-    counts = counts.where((F.col("toxic") >= 3) & (F.col("toxic") > F.col("clean")) | F.col("word").isin(known))
+    counts = counts.where((F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") > F.col("clean")) | F.col("word").isin(known))
     weights = weigh({r["word"]: (r["toxic"], r["clean"]) for r in counts.collect()}, n_toxic, n_clean, lexicon)
     folded = tuple(" ".join(fold(e).split()) for e in exceptions)
     if n_toxic and n_clean:
