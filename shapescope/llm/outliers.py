@@ -27,10 +27,10 @@ BORROWED = 20.0
 #: The statistics that are compared, and the least spread that each is given:
 #: differences below it say nothing about quality, even where all texts agree.
 STATISTICS = {
-    "word_length": (F.log(F.col("word_chars") / F.col("n_words")), 0.15),
-    "symbols": (F.sqrt(F.col("n_symbols") / F.col("word_chars")), 0.04),
-    "line_repeats": (F.sqrt(F.col("n_dup_lines") / (F.col("n_words") / 10 + 5)), 0.12),
-    "word_repeats": (F.sqrt(F.col("n_repeat_words") / F.col("n_words")), 0.12),
+    "word_length": ("ln(word_chars / n_words)", 0.15),
+    "symbols": ("sqrt(n_symbols / word_chars)", 0.04),
+    "line_repeats": ("sqrt(n_dup_lines / (n_words / 10 + 5))", 0.12),
+    "word_repeats": ("sqrt(n_repeat_words / n_words)", 0.12),
 }
 
 
@@ -175,7 +175,7 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"),
                        F.col(text_col).alias("text"))
     counted = text_statistics(rows).drop("text").withColumn("base_failed", failed).checkpoint()
-    passed = counted.where(~F.col("base_failed")).withColumns({a: x for a, (x, _) in STATISTICS.items()})
+    passed = counted.where(~F.col("base_failed")).withColumns({a: F.expr(x) for a, (x, _) in STATISTICS.items()})
     spreads = {a: least for a, (_, least) in STATISTICS.items()}
     judged = robust_distances(passed, ["lang", "source"], spreads).drop(*STATISTICS)
     out = judged.unionByName(counted.where("base_failed").withColumn("distance", F.lit(None).cast("double")))
