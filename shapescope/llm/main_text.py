@@ -1,10 +1,10 @@
 """The main text of web pages, by the distribution of text over lines.
 
-Markup is stripped to one line per block. Every line weighs what its text is
-long, less its links; lines of menus, adverts, forms and other furniture weigh
-nothing, nor do lines outside the page's article if it marks one. The weights
-are summed over a sliding window. Text surges where the sum rises above a
-threshold and dives where it falls below; what lies between is kept.
+Markup is stripped to one line per block, without the lines of menus, adverts,
+forms and other furniture, or those outside the page's article if it marks one.
+Every line weighs what its text is long, less its links, and the weights are
+summed over a sliding window. Text surges where the sum rises above a threshold
+and dives where it falls below; what lies between is kept.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WINDOW = 3
-THRESHOLD = 80
+THRESHOLD = 40
 
 #: Elements whose content is never text of the page.
 SILENT = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "head", "title",
@@ -134,16 +134,14 @@ def lines(page: str) -> list[tuple[str, int, bool, bool]]:
 
 def extract(page: str | None, window: int = WINDOW, threshold: int = THRESHOLD) -> str:
     """The main text of a page, one line per block; empty if there is none."""
-    blocks = lines(page or "")
-    marked = any(inside and not furniture for _, _, furniture, inside in blocks)
-    weight = [0 if furniture or marked and not inside else len(text) - linked
-              for text, linked, furniture, inside in blocks]
+    blocks = [block for block in lines(page or "") if not block[2]]
+    marked = any(inside for _, _, _, inside in blocks)
+    blocks = [block for block in blocks if block[3] or not marked]
+    weight = [len(text) - linked for text, linked, _, _ in blocks]
     sums = [sum(weight[max(0, k - window // 2):k + window // 2 + 1]) for k in range(len(blocks))]
-    # In a marked article any text counts; elsewhere a short page lowers the threshold.
-    least = 1 if marked else max(1, min(threshold, max(sums, default=0) // 3))
-    return "\n".join(
-        text for (text, _, furniture, inside), total in zip(blocks, sums)
-        if total >= least and not furniture and (inside or not marked))
+    # In a marked article any text is above the threshold; elsewhere a short page lowers it.
+    least = 0 if marked else max(1, min(threshold, max(sums, default=0) // 5))
+    return "\n".join(text for (text, *_), total in zip(blocks, sums) if total >= least)
 
 
 def _run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

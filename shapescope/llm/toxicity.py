@@ -100,9 +100,7 @@ def matched(texts: list[str], weights: dict[str, float], exceptions: tuple[str,
 
 def features(found: np.ndarray) -> np.ndarray:
     """Whether anything matched, and the matched weight per length (log scale)."""
-    hit = found[:, 0] > 0
-    dense = np.log(np.where(hit, found[:, 0], 1.0) / np.sqrt(found[:, 2] + 100))
-    return np.column_stack([hit, np.where(hit, dense, 0.0)])
+    return np.column_stack([found[:, 0] > 0, np.log1p(found[:, 0] / np.sqrt(found[:, 2] + 100))])
 
 
 @dataclass
