@@ -36,6 +36,7 @@ from shapescope.functions.columns import center_distances, nearest_of, uniform
 from shapescope.operators.attach import attach
 from shapescope.operators.local import small_frame
 
+LOCAL_STARTS = 40
 LOCAL_PLUS_PLUS_ITERATIONS = 30
 
 
@@ -167,6 +168,24 @@ def _plus_plus(
     return centers
 
 
+def _best_start(
+    cands: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> np.ndarray:
+    """The cheapest of several k-means++ runs over the candidates.
+
+    One run often leaves two well-separated clusters under one centre. The
+    candidates are few, so further runs cost no pass over the points.
+    """
+    best, least = None, np.inf
+    for _ in range(LOCAL_STARTS):
+        found = _plus_plus(cands, weights, k, rng)
+        near = ((cands[:, None, :] - found[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+        cost = float((near * np.maximum(weights, 0)).sum())
+        if best is None or cost < least:
+            best, least = found, cost
+    return best
+
+
 def _distinct_rows(arr: np.ndarray) -> np.ndarray:
     if len(arr) == 0:
         return arr
@@ -185,7 +204,7 @@ def fit_grouped_kmeans(
     seed: int = 101,
     max_iter: int = 20,
     tol: float = 1e-4,
-    init_steps: int = 2,
+    init_steps: int = 3,
     cache: bool = True,
 ) -> KMeansFit:
     """Fit one k-means model per group.
@@ -217,16 +236,18 @@ def fit_grouped_kmeans(
 def _fit(spark, pts, groups, keys, key_fields, d, features, pid, seed, max_iter, tol, init_steps):
     k_of = {_key_of(r, keys): int(r["k"]) for r in groups.select(*keys, "k").collect()}
 
-    # First candidate: the point with the smallest hash draw in each group.
+    # First candidate: the point with the smallest hash draw in each group. The
+    # minimum of a number is hash-aggregated; the points are never sorted for it.
     u0 = uniform(seed, 0, pid)
-    first = pts.groupBy(*keys).agg(
-        F.min_by(F.col(features), F.struct(u0, F.col(pid))).alias("c0")
-    )
+    least = pts.groupBy(*keys).agg(F.min(u0).alias("_least"))
+    drawn = attach(pts, least, keys, known_rows=len(k_of)).where(u0 == F.col("_least"))
     cands: dict[tuple, np.ndarray] = {}
-    for r in first.collect():
+    for r in drawn.select(*keys, pid, features).distinct().sort(pid).collect():
         key = _key_of(r, keys)
         if key in k_of:
-            cands[key] = np.array([r["c0"]], dtype=float)
+            cands.setdefault(key, np.array([r[features]], dtype=float))
+    if not cands:
+        raise ValueError("k-means needs at least one valid point in the groups to fit")
 
     # Oversampling rounds: keep a point with probability 2k * cost / total cost.
     for step in range(1, init_steps + 1):
@@ -271,9 +292,14 @@ def _fit(spark, pts, groups, keys, key_fields, d, features, pid, seed, max_iter,
             centers[key] = cand.copy()
         else:
             rng = np.random.default_rng(_seed_for(seed, key))
-            centers[key] = _plus_plus(cand, weights[key], k, rng)
+            centers[key] = _best_start(cand, weights[key], k, rng)
+    return refine(spark, pts, keys, key_fields, d, features, centers, max_iter, tol)
+
 
-    # Lloyd iterations; a group stops moving once all its centres move <= tol.
+def refine(spark, pts, keys, key_fields, d, features, centers, max_iter=20, tol=1e-4) -> KMeansFit:
+    """Lloyd iterations from given centres per group, and the finished fit."""
+    centers = dict(centers)
+    # A group stops moving once all its centres move <= tol.
     converged = {key: False for key in centers}
     iterations = {key: 0 for key in centers}
     for _ in range(max_iter):

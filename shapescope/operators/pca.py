@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from shapescope.functions.columns import UNROLL_LIMIT, col_of, dot_unrolled
 from shapescope.operators.attach import attach
+from shapescope.operators.materialize import materialize
 
 NARROW_MAX = 12
 RANK_TOL = 1e-12
@@ -126,55 +127,50 @@ def _narrow_stats(points: DataFrame, keys: Sequence[str], features: str, d: int)
     )
 
 
-def _scatter_partials(keys: Sequence[str], features: str, key_types: dict):
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            groups = pdf.groupby(list(keys), sort=False, dropna=False)
-            rows = {k: [] for k in keys}
-            rows.update({"n": [], "s1": [], "s2": []})
-            for key, part in groups:
-                key = key if isinstance(key, tuple) else (key,)
-                x = np.vstack(part[features].to_numpy())
-                off = x - np.vstack(part["shift"].to_numpy())
-                for name, val in zip(keys, key):
-                    rows[name].append(val)
-                rows["n"].append(len(off))
-                rows["s1"].append(off.sum(axis=0))
-                rows["s2"].append((off.T @ off).ravel())
-            yield pd.DataFrame(rows)
-
-    return run
+def _scatter_partials(batches):
+    """Count, summed offsets and scatter matrix of every group, once per task."""
+    held: dict[str, list] = {}
+    for pdf in batches:
+        for key, part in pdf.groupby("group", sort=False):
+            off = np.vstack(part["features"].to_numpy()) - np.vstack(part["shift"].to_numpy())
+            new = [len(off), off.sum(axis=0), off.T @ off]
+            held[key] = [a + b for a, b in zip(held[key], new)] if key in held else new
+    if held:
+        yield pd.DataFrame({
+            "group": list(held), "n": [v[0] for v in held.values()],
+            "s1": [v[1] for v in held.values()], "s2": [v[2].ravel() for v in held.values()],
+        })
 
 
 def _wide_stats(
     points: DataFrame, keys: Sequence[str], features: str, shifts: DataFrame | None
 ) -> DataFrame:
+    # One text per group stands for the keys: unlike them it is never null and
+    # pandas cannot change its type.
+    group = F.to_json(F.struct(*keys)).alias("group")
+    rows = points.select(group, *keys, F.col(features).alias("features"))
     if shifts is None:
-        shifts = points.groupBy(*keys).agg(
-            vector_to_array(Summarizer.mean(array_to_vector(F.col(features)))).alias("shift")
+        shifts = rows.groupBy("group", *keys).agg(
+            vector_to_array(Summarizer.mean(array_to_vector("features"))).alias("shift")
         )
-    joined = attach(points.select(*keys, features), shifts.select(*keys, "shift"), keys)
-    schema = T.StructType(
-        [
-            *[points.schema[k] for k in keys],
-            T.StructField("n", T.LongType()),
-            T.StructField("s1", T.ArrayType(T.DoubleType())),
-            T.StructField("s2", T.ArrayType(T.DoubleType())),
-        ]
-    )
-    partials = joined.mapInPandas(_scatter_partials(keys, features, {}), schema)
-    merged = partials.groupBy(*keys).agg(
+    else:
+        shifts = shifts.select(group, *keys, "shift")
+    shifts = materialize(shifts)
+    joined = attach(rows.select("group", "features"), shifts.select("group", "shift"), ["group"])
+    partials = joined.mapInPandas(
+        _scatter_partials, "group string, n long, s1 array<double>, s2 array<double>")
+    merged = partials.groupBy("group").agg(
         F.sum("n").alias("n"),
         vector_to_array(Summarizer.sum(array_to_vector("s1"))).alias("s1"),
         vector_to_array(Summarizer.sum(array_to_vector("s2"))).alias("s2"),
-    )
-    merged = merged.join(shifts.select(*keys, "shift"), list(keys))
+    ).join(shifts, "group")
     mean = F.zip_with("shift", "s1", lambda s, t: s + t / F.col("n"))
+    width = F.size("s1")
+    spread = F.transform("s1", lambda s, i: F.when(F.col("n") > 1, F.sqrt(F.greatest(
+        F.lit(0.0), (F.get("s2", i * width + i) - s * s / F.col("n")) / (F.col("n") - 1)))))
     return merged.select(
         *keys, "n", mean.alias("mean"), _eigen_from_scatter("n", "s1", "s2").alias("basis"),
-        F.lit(None).cast("array<double>").alias("axis_stddev"),
+        spread.alias("axis_stddev"),
     )
 
 
@@ -187,8 +183,8 @@ def pca_fit(
 ) -> DataFrame:
     """Basis table: keys, n, mean, eigenvalues, components, eigen_rank, axis_stddev.
 
-    ``axis_stddev`` is the sample standard deviation of each axis (the square
-    root of the covariance diagonal) on the narrow path and NULL on the wide one.
+    ``axis_stddev`` is the sample standard deviation of each axis, the square
+    root of the covariance's diagonal. A NULL key is a group like any other.
 
     ``d`` is the common vector width; leave it ``None`` when widths differ
     between groups (wide datasets). ``shifts`` optionally gives a reference

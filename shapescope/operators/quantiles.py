@@ -31,7 +31,6 @@ from shapescope.operators.materialize import materialize
 
 GATHER_MAX = 50_000
 BUCKETS = 1024
-MAX_PASSES = 64
 
 
 def stack_values(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
@@ -56,9 +55,14 @@ def exact_percentiles(
 
 def exact_long(
     long: DataFrame, keys: Sequence[str], probs: Sequence[float],
-    gather_max: int = GATHER_MAX, buckets: int = BUCKETS,
+    gather_max: int = GATHER_MAX, buckets: int = BUCKETS, slack: float = 0.0,
 ) -> DataFrame:
-    """:func:`exact_percentiles` over long-form values (keys, ``col``, ``v``)."""
+    """:func:`exact_percentiles` over long-form values (keys, ``col``, ``v``).
+
+    With ``slack`` nothing is gathered: brackets are refined until they hold
+    at most that share of the group's values (or one value), and their lower
+    end is the answer.
+    """
     keys = list(keys)
     tkeys = [*keys, "col", "rank"]
 
@@ -75,22 +79,26 @@ def exact_long(
     state = materialize(
         ranks.select(
             *keys, "col", F.col("rank").cast("long").alias("rank"), "lo", "hi",
-            F.lit(0).cast("long").alias("below"), F.col("n").alias("cnt"),
+            F.lit(0).cast("long").alias("below"), F.col("n").alias("cnt"), "n",
         )
     )
 
-    for _ in range(MAX_PASSES):
-        open_ = state.where((F.col("cnt") > gather_max) & (F.col("hi") > F.col("lo")))
+    most = F.greatest(F.lit(1.0), F.col("n") * slack) if slack else F.lit(gather_max)
+    # The ends of an open bracket fall into its first and last bucket, so every
+    # pass divides its width by the number of buckets at least.
+    while True:
+        open_ = state.where((F.col("cnt") > most) & (F.col("hi") > F.col("lo")))
         if open_.isEmpty():
             break
         joined = attach(long, open_, [*keys, "col"]).where(
             (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
         )
         bucket = F.least(
-            F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * F.lit(buckets)),
+            F.floor((F.col("v") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2)
+                    * F.lit(buckets)),
             F.lit(buckets - 1),
         ).cast("int")
-        counts = joined.withColumn("b", bucket).groupBy(*tkeys, "below", "b").agg(
+        counts = joined.withColumn("b", bucket).groupBy(*tkeys, "below", "n", "b").agg(
             F.count(F.lit(1)).alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax")
         )
         w = Window.partitionBy(*tkeys).orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
@@ -100,13 +108,14 @@ def exact_long(
             & (F.col("below") + F.col("cum") - F.col("c") <= F.col("rank"))
         ).select(
             *tkeys, F.col("bmin").alias("lo"), F.col("bmax").alias("hi"),
-            (F.col("below") + F.col("cum") - F.col("c")).alias("below"), F.col("c").alias("cnt"),
+            (F.col("below") + F.col("cum") - F.col("c")).alias("below"), F.col("c").alias("cnt"), "n",
         )
         kept = state.join(open_.select(*tkeys), tkeys, "left_anti")
         state = materialize(kept.unionByName(hit))
 
-    settled = state.where(F.col("hi") == F.col("lo")).select(*tkeys, F.col("lo").alias("value"))
-    pending = state.where(F.col("hi") > F.col("lo"))
+    done = F.lit(True) if slack else F.col("hi") == F.col("lo")
+    settled = state.where(done).select(*tkeys, F.col("lo").alias("value"))
+    pending = state.where(~done)
     gathered = (
         attach(long, pending, [*keys, "col"])
         .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
@@ -136,31 +145,15 @@ def exact_long(
 
 def approx_percentiles(
     df: DataFrame, keys: Sequence[str], cols: Sequence[str], probs: Sequence[float],
-    accuracy: int = 10_000, exact_below: int = 2_000,
+    slack: float = 0.001,
 ) -> DataFrame:
-    """As :func:`exact_percentiles`, from Spark's mergeable quantile sketch.
-
-    The sketch's rank error is at most n / ``accuracy`` (0.01% of the group
-    at the default) and it combines map-side like any other aggregate, so no
-    sort or gather of a large group is needed. A sketch answers with an
-    observed value rather than interpolating, which is within 0.1% of n in
-    rank only once n is large; groups of at most ``exact_below`` values are
-    small enough to gather, so they get the exact value instead.
+    """As :func:`exact_percentiles`, off by at most ``slack`` of the group's size in rank.
+
+    No group is sorted or gathered, whatever its size. Groups of up to
+    1 / ``slack`` values get the exact percentile.
     """
     keys = list(keys)
-    long = stack_values(df, keys, cols)
-    wanted = F.array(*[F.lit(float(p)) for p in probs])
-    agg = long.groupBy(*keys, "col").agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx("v", wanted, accuracy).alias("vals")
-    )
-    agg = materialize(agg)
-    big = agg.where(F.col("_n") > exact_below).select(
-        *keys, "col", F.posexplode("vals").alias("i", "value")
-    ).select(*keys, "col", wanted[F.col("i")].alias("p"), "value")
-    small_keys = agg.where(F.col("_n") <= exact_below).select(*keys, "col")
-    small = exact_long(attach(long, small_keys, [*keys, "col"], how="left_semi"), keys, probs,
-                       gather_max=exact_below)
-    return small.unionByName(big)
+    return exact_long(stack_values(df, keys, cols), keys, probs, slack=slack)
 
 
 def wide_percentiles(long_pct: DataFrame, keys: Sequence[str], ncols: int, p: float) -> DataFrame:

@@ -13,7 +13,6 @@ centres table once and reads it afterwards. The basis and summary tables
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -33,6 +32,7 @@ from shapescope.sources.tables import (
     table_path,
     valid_points,
 )
+from shapescope.sources.versioned import _fs
 
 KEYS = ["dataset_id", "cluster_id"]
 D = len(AXES)
@@ -145,33 +145,34 @@ def spread(points: DataFrame, key: str = "point_id") -> DataFrame:
 
     The iterative passes that follow are map-side work on every point; a
     small or single-file input (or adaptive coalescing of a small shuffle)
-    would otherwise leave them on one core. Larger inputs keep their own
-    partition count.
+    would otherwise leave them on one core.
     """
     want = points.sparkSession.sparkContext.defaultParallelism
-    have = points.rdd.getNumPartitions()
-    return points.repartition(max(want, have), key) if have < want else points
+    have = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return points.repartition(max(want, have), key)
 
 
 _CONTEXTS: dict[tuple, ClusterContext] = {}
 
 
-def _fingerprint(paths: Sequence[str]) -> tuple:
+def _fingerprint(spark: SparkSession, paths: Sequence[str]) -> tuple:
+    """Name, size and time of every file under the paths, in any store that Spark reads."""
     out = []
     for path in paths:
-        try:
-            st = os.stat(path)
-        except OSError:
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
             return ()
-        out.append((st.st_size, st.st_mtime_ns))
-    return tuple(out)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
 
 
 def remembered(spark: SparkSession, name: str, paths: Sequence[str], seed: int, build):
     """Reuse a context built from unchanged input files in this session."""
-    fp = _fingerprint(paths)
-    key = (spark.sparkContext.applicationId, name, tuple(os.path.abspath(p) for p in paths),
-           seed, fp)
+    fp = _fingerprint(spark, paths)
+    key = (spark.sparkContext.applicationId, name, tuple(paths), seed, fp)
     if fp and key in _CONTEXTS:
         return _CONTEXTS[key]
     ctx = build()

@@ -214,7 +214,7 @@ def sweep_k(spark: SparkSession, points: DataFrame, keys: list[str], groups: Dat
     fit per k. The best k has the highest silhouette, ties to the smaller k.
     """
     kcol = F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("sweep_k")
-    pts = materialize(points.select(*keys, "point_id", "features", kcol))
+    pts = materialize(points.select(*keys, "point_id", "features")).select("*", kcol)
     grid = groups.select(*keys, kcol).withColumn("k", F.col("sweep_k"))
     fkeys = [*keys, "sweep_k"]
     fit = fit_grouped_kmeans(spark, pts, grid, fkeys, d, seed=seed, cache=False)

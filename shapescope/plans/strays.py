@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shapescope.functions.columns import AXES, sq_dist_sql
+from shapescope.functions.columns import AXES, features_array, sq_dist_sql
 from shapescope.operators.attach import attach
+from shapescope.operators.kmeans import refine
 from shapescope.operators.materialize import materialize
 from shapescope.operators.quantiles import (
     approx_percentiles,
@@ -132,3 +133,21 @@ def axis_alignment(
     return counts.join(sizes, KEYS).select(
         *KEYS, "active_axes", "n", (F.col("n") / F.col("_size")).alias("share")
     )
+
+
+def kmeans_fit_trimmed(spark: SparkSession, root: str, fence: float = FENCE) -> DataFrame:
+    """Centres refitted without stray points, so that one far point cannot pull a centre.
+
+    The fit starts from the centres over all points. One row per cluster:
+    centre, ``n`` kept points, their ``cost``, and the ``strays`` nearest to it.
+    """
+    ctx = context(spark, root)
+    rows = materialize(stray_flags(ctx, fence).select(
+        "dataset_id", "point_id", features_array(AXES).alias("features"), "is_stray"))
+    start = {key: found[0] for key, found in ctx.fit.clusters.items()}
+    fit = refine(spark, rows.where("not is_stray"), ["dataset_id"], ctx.fit.key_fields, len(AXES),
+                 "features", start)
+    removed = fit.assign(spark, rows.where("is_stray")).groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("strays"))
+    return fit.centers_table(spark).join(removed, KEYS, "left").select(
+        *KEYS, "center", "n", F.coalesce("strays", F.lit(0)).alias("strays"), "cost")

@@ -15,7 +15,6 @@ result over the whole table.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +41,11 @@ POINT_COLUMNS = [
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's sink and checkpoint, under the shared checkpoint folder.
 
-    Falls back to a new local temporary folder only when the session names
-    no shared folder at all, as a single-machine session may not.
+    Where no such folder is named, the session's warehouse folder is used,
+    which all executors share as well.
     """
     base = checkpoint_dir(spark) or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    base = base or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/shapescope-{name}-{uuid.uuid4().hex[:12]}"
 
 
