@@ -10,7 +10,7 @@ moves its centres; points never do. The number of passes does not grow
 with the number of groups.
 
 Initialisation is k-means|| (parallel k-means++, Bahmani et al., 2012)
-with ``init_steps`` rounds of oversampling at ``2k`` per round, then a
+with ``init_steps`` rounds of oversampling at ``8k`` per round, then a
 weighted k-means++ over the few candidates of each group. Random draws are
 hashes of ``(point id, seed, round)``, so a fit does not depend on how the
 data is partitioned.
@@ -36,6 +36,8 @@ from shapescope.functions.columns import center_distances, nearest_of, uniform
 from shapescope.operators.attach import attach
 from shapescope.operators.local import small_frame
 
+#: Candidates per cluster and round: enough to find a small cluster beside a far larger spread.
+OVERSAMPLING = 8.0
 LOCAL_STARTS = 40
 LOCAL_PLUS_PLUS_ITERATIONS = 30
 
@@ -204,7 +206,7 @@ def fit_grouped_kmeans(
     seed: int = 101,
     max_iter: int = 20,
     tol: float = 1e-4,
-    init_steps: int = 3,
+    init_steps: int = 2,
     cache: bool = True,
 ) -> KMeansFit:
     """Fit one k-means model per group.
@@ -249,7 +251,7 @@ def _fit(spark, pts, groups, keys, key_fields, d, features, pid, seed, max_iter,
     if not cands:
         raise ValueError("k-means needs at least one valid point in the groups to fit")
 
-    # Oversampling rounds: keep a point with probability 2k * cost / total cost.
+    # Oversampling rounds: keep a point with probability 8k * cost / total cost.
     for step in range(1, init_steps + 1):
         table = _centers_frame(spark, key_fields, cands)
         kmax = max(len(v) for v in cands.values())
@@ -269,7 +271,7 @@ def _fit(spark, pts, groups, keys, key_fields, d, features, pid, seed, max_iter,
             attach(near, info, keys, known_rows=len(cands))
             .where(
                 (F.col("phi") > 0)
-                & (uniform(seed, step, pid) < F.lit(2.0) * F.col("k") * sq / F.col("phi"))
+                & (uniform(seed, step, pid) < F.lit(OVERSAMPLING) * F.col("k") * sq / F.col("phi"))
             )
             .select(*keys, features)
         )
