@@ -4,12 +4,9 @@ from shapescope.functions.columns import (
     AXES,
     all_finite,
     array_all_finite,
-    array_dot,
     array_sq_dist,
-    array_sub,
     features_array,
     is_finite,
-    nearest_center,
     uniform,
 )
 
@@ -17,11 +14,8 @@ __all__ = [
     "AXES",
     "all_finite",
     "array_all_finite",
-    "array_dot",
     "array_sq_dist",
-    "array_sub",
     "features_array",
     "is_finite",
-    "nearest_center",
     "uniform",
 ]

@@ -60,12 +60,6 @@ def uniform(seed: int, salt: int, *cols: str | Column) -> Column:
     return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(float(2**53))
 
 
-def array_dot(a: str | Column, b: str | Column) -> Column:
-    """Dot product of two equal-length arrays (higher-order form)."""
-    return F.aggregate(
-        F.zip_with(col_of(a), col_of(b), lambda p, q: p * q), F.lit(0.0), lambda acc, t: acc + t
-    )
-
 
 def array_sq_dist(a: str | Column, b: str | Column) -> Column:
     """Squared Euclidean distance of two equal-length arrays (higher-order form)."""
@@ -76,9 +70,6 @@ def array_sq_dist(a: str | Column, b: str | Column) -> Column:
     )
 
 
-def array_sub(a: str | Column, b: str | Column) -> Column:
-    return F.zip_with(col_of(a), col_of(b), lambda p, q: p - q)
-
 
 def _sql_name(c: str) -> str:
     return "`" + c.replace("`", "``") + "`"
@@ -126,21 +117,3 @@ def nearest_of(dists: str) -> tuple[Column, Column]:
     best = F.array_min(F.col(dists))
     idx = (F.array_position(F.col(dists), best) - F.lit(1)).cast("int")
     return idx, best
-
-
-def nearest_center(
-    features: str, centers: str, d: int | None = None, k_max: int | None = None
-) -> tuple[Column, Column]:
-    """Index and squared distance of the nearest centre, as single expressions.
-
-    Prefer :func:`center_distances` into a column followed by
-    :func:`nearest_of`, which evaluates the distances once per row.
-    """
-    dists = center_distances(features, centers, d, k_max)
-    best = F.array_min(dists)
-    idx = (F.array_position(dists, best) - F.lit(1)).cast("int")
-    return idx, best
-
-
-def round_array(arr: str | Column, digits: int) -> Column:
-    return F.transform(col_of(arr), lambda e: F.round(e, digits))

@@ -1,7 +1,7 @@
 """Attaching small per-group tables (centres, bases, medians) to points.
 
 Per-group tables hold a few values per cluster or dataset, so they are
-normally broadcast. Broadcasting is only done behind a row-count check;
+normally broadcast. Broadcasting is only done behind a check of their size;
 above the bound the join falls back to a shuffle join, where adaptive
 query execution splits a hot key's partition.
 """
@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default bound on the rows of a table that is broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
+# Default bound on the size of a table that is broadcast to every task, as JSON text.
+BROADCAST_MAX_BYTES = 256 << 20
 
 
 def attach(
@@ -22,15 +22,19 @@ def attach(
     small: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
     known_rows: int | None = None,
 ) -> DataFrame:
     """Join a per-group table to a large table on the group keys.
 
-    ``known_rows`` skips the count when the caller already knows the size
-    (for instance, a table built from model parameters).
+    ``small`` is measured first, which computes it: pass a materialised table
+    if it is costly. ``known_rows`` skips that for tables built from model
+    parameters, whose rows hold at most a kilobyte.
     """
-    rows = known_rows if known_rows is not None else small.count()
-    if rows <= max_rows:
+    if known_rows is not None:
+        size = known_rows << 10
+    else:
+        size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= max_bytes:
         small = F.broadcast(small)
     return big.join(small, list(on), how)

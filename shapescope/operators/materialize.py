@@ -1,9 +1,12 @@
-"""Cutting lineage for small intermediate tables that several steps reuse."""
+"""Keeping intermediate tables for reuse, and writing tables by folder."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -36,3 +39,23 @@ def materialize(df: DataFrame) -> DataFrame:
         return saved
     kept.count()
     return kept
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's files, under the shared checkpoint folder.
+
+    Where no such folder is named, the session's warehouse folder is used,
+    which all executors share as well.
+    """
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    base = base or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/shapescope-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def by_folder(df: DataFrame, *keys: str) -> DataFrameWriter:
+    """A writer of one folder per key, with rows of a key brought together first.
+
+    Adaptive execution splits a large key over several tasks and joins small
+    ones, so folders hold few files and no task a whole hot key.
+    """
+    return df.hint("rebalance", *map(F.col, keys)).write.partitionBy(*keys)

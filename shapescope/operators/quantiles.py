@@ -31,6 +31,8 @@ from shapescope.operators.materialize import materialize
 
 GATHER_MAX = 50_000
 BUCKETS = 1024
+# Share of a group's size by which approximate percentiles may be off in rank.
+RANK_SLACK = 0.001
 
 
 def stack_values(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
@@ -145,7 +147,7 @@ def exact_long(
 
 def approx_percentiles(
     df: DataFrame, keys: Sequence[str], cols: Sequence[str], probs: Sequence[float],
-    slack: float = 0.001,
+    slack: float = RANK_SLACK,
 ) -> DataFrame:
     """As :func:`exact_percentiles`, off by at most ``slack`` of the group's size in rank.
 
@@ -154,13 +156,3 @@ def approx_percentiles(
     """
     keys = list(keys)
     return exact_long(stack_values(df, keys, cols), keys, probs, slack=slack)
-
-
-def wide_percentiles(long_pct: DataFrame, keys: Sequence[str], ncols: int, p: float) -> DataFrame:
-    """keys and an array of the percentile ``p`` for each of ``ncols`` columns."""
-    one = long_pct.where(F.abs(F.col("p") - F.lit(p)) < 1e-12)
-    return one.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("col", "value"))).alias("_s")
-    ).select(*keys, F.transform("_s", lambda s: s["value"]).alias("values")).where(
-        F.size("values") == ncols
-    )

@@ -229,9 +229,9 @@ def center_features_by_dataset(spark: SparkSession, root: str) -> DataFrame:
 # --- wide vectors ------------------------------------------------------------
 
 
-def wide_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Wide rows with the reason each is valid or not."""
-    wide = read_table(spark, root, "wide_points")
+def wide_rows(spark: SparkSession, root: str, table: str = "wide_points") -> DataFrame:
+    """The rows of a table of wide vectors with the reason each is valid or not."""
+    wide = read_table(spark, root, table)
     cat = catalog(spark, root).select("dataset_id", "n_axes").where(F.col("dataset_id").isNotNull())
     joined = attach(wide, cat, ["dataset_id"], how="left")
     f = F.col("features")
@@ -245,9 +245,9 @@ def wide_rows(spark: SparkSession, root: str) -> DataFrame:
     return joined.withColumn("reason", reason)
 
 
-def assemble_wide_features(spark: SparkSession, root: str) -> DataFrame:
+def assemble_wide_features(spark: SparkSession, root: str, table: str = "wide_points") -> DataFrame:
     """Wide vectors that are complete, finite and of their dataset's width."""
-    return wide_rows(spark, root).where(F.col("reason") == "valid").select(
+    return wide_rows(spark, root, table).where(F.col("reason") == "valid").select(
         "vec_id", "dataset_id", "features"
     )
 

@@ -1,8 +1,9 @@
 """Shape reports for a single unlabelled point set.
 
 :func:`point_set_report` is the whole shape analysis in one call: cluster the
-points into ``k`` groups, fit each group's principal components, and report
-each cluster's size, variance shares, dimension and extents.
+points into ``k`` groups, remove stray points if asked to, fit each group's
+principal components, and report each cluster's shape, size, variance shares,
+dimension and extents.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapescope.functions.columns import AXES, all_finite, features_array
-from shapescope.operators.measure import extents_expr, mean_expr
 from shapescope.operators.pca import ratios_expr
 from shapescope.plans.context import ClusterContext, cluster_points
+from shapescope.plans.shapes import diagnose_summary
+from shapescope.plans.strays import trimmed_diagnosis
 
 SET_KEY = "point_set"
 
@@ -40,13 +42,19 @@ def point_set_context(
 
 def point_set_report(
     spark: SparkSession, points: DataFrame, k: int = 6, seed: int = 101,
-    axes: Sequence[str] = AXES, id_col: str = "point_id",
+    axes: Sequence[str] = AXES, id_col: str = "point_id", fence: float | None = None,
 ) -> DataFrame:
-    """One row per cluster: cluster_id, n, dimension, extents and more."""
+    """One row per cluster: cluster_id, n, strays, shape, dimension, extents and more.
+
+    With a ``fence`` (3 is usual) stray points beyond it are removed before a
+    cluster is measured; ``n`` counts the points kept, ``strays`` those removed.
+    """
     ctx = point_set_context(spark, points, k, seed, axes, id_col)
-    summ = ctx.summary().withColumn("extents", extents_expr("lo", "hi"))
-    return summ.select(
-        "cluster_id", "n", "dimension", "extents",
-        mean_expr("extents").alias("mean_extent"),
-        ratios_expr("eigenvalues").alias("ratios"), "center", "axis_stddev",
+    if fence is None:
+        found = diagnose_summary(ctx.summary()).withColumn("strays", F.lit(0).cast("long"))
+    else:
+        found = trimmed_diagnosis(ctx, fence)
+    return found.select(
+        "cluster_id", "n", "strays", "shape", "dimension", "extents", "mean_extent",
+        ratios_expr("eigenvalues").alias("ratios"), F.col("mean").alias("center"), "axis_stddev",
     )

@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shapescope.functions.columns import AXES
+from shapescope.functions.columns import AXES, features_array
 from shapescope.operators.attach import attach
 from shapescope.operators.kmeans import fit_grouped_kmeans, silhouette
-from shapescope.operators.materialize import materialize
+from shapescope.operators.materialize import by_folder, materialize
 from shapescope.operators.measure import bin_index, effective_overrides
 from shapescope.operators.pca import pca_fit, pca_project, ratios_expr
-from shapescope.plans.context import D, KEYS, cluster_summary, context
+from shapescope.plans.context import D, KEYS, ClusterContext, context, remembered, spread
 from shapescope.plans.shapes import _diagnosis, cluster_sizes, component_bounds, diagnose_summary
-from shapescope.plans.strays import FENCE, stray_flags
-from shapescope.sources.tables import catalog, read_table, six_axis_groups, valid_points
+from shapescope.plans.strays import FENCE, stray_flags, trimmed_diagnosis
+from shapescope.sources.tables import (
+    catalog,
+    read_table,
+    six_axis_groups,
+    table_path,
+    valid_points,
+)
 
 
 def _report_columns(diag: DataFrame) -> DataFrame:
@@ -64,7 +70,7 @@ def write_shape_analysis(spark: SparkSession, root: str, out: str) -> list[int]:
         ("basis", basis_rows(spark, root)),
         ("report", report),
     ):
-        df.write.mode("errorifexists").partitionBy("dataset_id").parquet(f"{out}/{part}/{name}")
+        by_folder(df, "dataset_id").mode("errorifexists").parquet(f"{out}/{part}/{name}")
     done = [int(r[0]) for r in spark.read.parquet(f"{out}/{part}/report")
             .select("dataset_id").distinct().collect()]
     versioned.commit(spark, out, {str(d): part for d in done})
@@ -89,19 +95,9 @@ def read_shape_analysis(spark: SparkSession, out: str, name: str = "report") ->
 
 def shape_report_trimmed(spark: SparkSession, root: str, fence: float = FENCE) -> DataFrame:
     """The report refitted per cluster after its stray points are removed."""
-    ctx = context(spark, root)
-    flags = materialize(stray_flags(ctx, fence).select("point_id", *KEYS, "is_stray"))
-    removed = flags.groupBy(*KEYS).agg(F.sum(F.col("is_stray").cast("long")).alias("strays"))
-    kept = attach(ctx.assigned(), flags.where(~F.col("is_stray")).select("point_id"),
-                  ["point_id"], how="left_semi", max_rows=0)
-    basis = materialize(pca_fit(kept, KEYS, "features", D))
-    scored = pca_project(kept, basis, KEYS, "features", D)
-    summ = materialize(cluster_summary(scored, basis, ctx.centers(), KEYS, D))
-    diag = diagnose_summary(summ)
-    rep = diag.join(removed, KEYS, "left")
-    return rep.select(
-        *KEYS, "n", F.coalesce("strays", F.lit(0)).cast("long").alias("strays"), "dimension",
-        "shape", ratios_expr("eigenvalues").alias("ratios"), "extents", "mean_extent",
+    return trimmed_diagnosis(context(spark, root), fence).select(
+        *KEYS, "n", "strays", "dimension", "shape", ratios_expr("eigenvalues").alias("ratios"),
+        "extents", "mean_extent",
     )
 
 
@@ -161,8 +157,6 @@ def override_audit(spark: SparkSession, root: str) -> DataFrame:
 def _global_scored(spark: SparkSession, root: str) -> DataFrame:
     cat = catalog(spark, root)
     pts = valid_points(read_table(spark, root, "space_points"), cat)
-    from shapescope.functions.columns import features_array
-
     pts = materialize(pts.withColumn("features", features_array(AXES)))
     basis = materialize(pca_fit(pts, ["dataset_id"], "features", D))
     scored = pca_project(pts, basis, ["dataset_id"], "features", D)
@@ -208,13 +202,13 @@ def sweep_k(spark: SparkSession, points: DataFrame, keys: list[str], groups: Dat
             d: int = D) -> DataFrame:
     """Cost and silhouette of k-means for each k in every group; the best k flagged.
 
-    ``points`` holds the group keys, ``point_id`` and ``features``; ``groups``
-    the group keys. All (group, k) pairs are fitted together as the groups of
+    ``points`` holds the group keys, ``point_id`` and ``features``, materialised
+    since every pass reads them; ``groups`` the group keys. All (group, k) pairs are fitted together as the groups of
     one grouped fit, so the sweep takes the passes of a single fit, not one
     fit per k. The best k has the highest silhouette, ties to the smaller k.
     """
     kcol = F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("sweep_k")
-    pts = materialize(points.select(*keys, "point_id", "features")).select("*", kcol)
+    pts = points.select(*keys, "point_id", "features", kcol)
     grid = groups.select(*keys, kcol).withColumn("k", F.col("sweep_k"))
     fkeys = [*keys, "sweep_k"]
     fit = fit_grouped_kmeans(spark, pts, grid, fkeys, d, seed=seed, cache=False)
@@ -233,13 +227,39 @@ def sweep_k(spark: SparkSession, points: DataFrame, keys: list[str], groups: Dat
     )
 
 
+def _spread_points(spark: SparkSession, root: str) -> DataFrame:
+    """The valid points as ids, datasets and features, materialised for many passes."""
+    pts = valid_points(read_table(spark, root, "space_points"), catalog(spark, root))
+    return materialize(spread(pts.select("point_id", "dataset_id", features_array(AXES).alias("features"))))
+
+
 def k_sweep(spark: SparkSession, root: str, ks: tuple[int, ...] = tuple(range(2, 10)),
             seed: int = 101) -> DataFrame:
     """Cost and silhouette per dataset for k = 2..9, with the best k flagged."""
-    from shapescope.functions.columns import features_array
+    groups = six_axis_groups(catalog(spark, root)).select("dataset_id")
+    return sweep_k(spark, _spread_points(spark, root), ["dataset_id"], groups, ks, seed)
 
-    cat = catalog(spark, root)
-    pts = valid_points(read_table(spark, root, "space_points"), cat)
-    pts = pts.withColumn("features", features_array(AXES))
-    groups = six_axis_groups(cat).select("dataset_id")
-    return sweep_k(spark, pts, ["dataset_id"], groups, ks, seed)
+
+def discovered_context(spark: SparkSession, root: str, seed: int = 101) -> ClusterContext:
+    """k-means per dataset with the k that separates it best, whatever its uploader declared."""
+
+    def build():
+        pts = _spread_points(spark, root)
+        ids = six_axis_groups(catalog(spark, root)).select("dataset_id").distinct()
+        best = sweep_k(spark, pts, ["dataset_id"], ids, seed=seed).where("is_best")
+        # No k is best where all points are the same: they are one cluster.
+        groups = materialize(ids.join(best, "dataset_id", "left").select(
+            "dataset_id", F.coalesce("k", F.lit(1)).alias("k")))
+        fit = fit_grouped_kmeans(spark, pts, groups, ["dataset_id"], D, seed=seed, cache=False)
+        return ClusterContext(spark, pts, ["dataset_id"], D, fit, tables={"k": groups})
+
+    paths = [table_path(root, "space_points"), table_path(root, "shape_datasets")]
+    return remembered(spark, "discovered", paths, seed, build)
+
+
+def discover_shapes(spark: SparkSession, root: str, fence: float = FENCE) -> DataFrame:
+    """Find, size and name every dataset's shapes without being told how many there are."""
+    ctx = discovered_context(spark, root)
+    return attach(trimmed_diagnosis(ctx, fence), ctx.tables["k"], ["dataset_id"]).select(
+        *KEYS, "k", "n", "strays", F.col("mean").alias("center"), "dimension", "shape", "extents", "mean_extent",
+    )

@@ -21,6 +21,7 @@ from shapescope.operators.diagnose import (
     kurtosis_b,
     shape_expr,
 )
+from shapescope.operators.materialize import by_folder
 from shapescope.operators.measure import (
     bin_index,
     extents_expr,
@@ -59,7 +60,7 @@ def kmeans_assign(spark: SparkSession, root: str) -> DataFrame:
 
 def write_assignments(spark: SparkSession, root: str, out: str) -> None:
     """Write the assignments partitioned by dataset_id."""
-    kmeans_assign(spark, root).write.mode("errorifexists").partitionBy("dataset_id").parquet(out)
+    by_folder(kmeans_assign(spark, root), "dataset_id").mode("errorifexists").parquet(out)
 
 
 def cluster_centers(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +241,7 @@ def shape_measure(spark: SparkSession, root: str) -> DataFrame:
 def write_score_views(spark: SparkSession, root: str, out: str) -> None:
     """Write the 1-D, 2-D and 3-D score view tables, partitioned by dataset."""
     for name, fn in (("view_1d", view_1d), ("view_2d", view_2d), ("view_3d", view_3d)):
-        fn(spark, root).write.mode("errorifexists").partitionBy("dataset_id").parquet(f"{out}/{name}")
+        by_folder(fn(spark, root), "dataset_id").mode("errorifexists").parquet(f"{out}/{name}")
 
 
 # --- diagnosis ---------------------------------------------------------------

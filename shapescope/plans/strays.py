@@ -7,9 +7,9 @@ cluster's distances. A single whole-point distance (rather than a fence per
 axis) keeps clusters made of coordinate axes intact, whose per-axis
 quartiles coincide.
 
-Exact medians and quartiles come from :func:`exact_percentiles` (bracket
-refinement; no group is gathered whole); the approximate variant uses
-Spark's quantile sketch.
+Medians and quartiles come from bracket refinement
+(:mod:`shapescope.operators.quantiles`), so no group is gathered whole. The
+approximate variant stops refining earlier.
 """
 
 from __future__ import annotations
@@ -17,48 +17,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shapescope.functions.columns import AXES, features_array, sq_dist_sql
+from shapescope.functions.columns import AXES, array_sq_dist, sq_dist_sql
 from shapescope.operators.attach import attach
 from shapescope.operators.kmeans import refine
 from shapescope.operators.materialize import materialize
-from shapescope.operators.quantiles import (
-    approx_percentiles,
-    exact_percentiles,
-    wide_percentiles,
-)
-from shapescope.plans.context import KEYS, ClusterContext, context
+from shapescope.operators.pca import pca_fit, pca_project
+from shapescope.operators.quantiles import RANK_SLACK, exact_long
+from shapescope.plans.context import KEYS, ClusterContext, cluster_summary, context
+from shapescope.plans.shapes import diagnose_summary
 
 FENCE = 3.0
 SLACK = 1e-9
 
 
-def _percentiles(df, keys, cols, probs, exact: bool):
-    fn = exact_percentiles if exact else approx_percentiles
-    return fn(df, keys, cols, probs)
-
-
 def median_points(points: DataFrame, keys, exact: bool = True) -> DataFrame:
-    """keys and ``median``: the coordinate-wise median point of each group."""
-    pct = _percentiles(points, keys, list(AXES), [0.5], exact)
-    return wide_percentiles(pct, keys, len(AXES), 0.5).withColumnRenamed("values", "median")
+    """keys and ``median``: the coordinate-wise median of every group's ``features``."""
+    values = points.select(*keys, F.posexplode("features").alias("col", "v"))
+    found = exact_long(values, keys, [0.5], slack=0.0 if exact else RANK_SLACK)
+    return found.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("col", "value"))).alias("_s")
+    ).select(*keys, F.transform("_s", lambda s: s["value"]).alias("median"))
 
 
-def _distance_to(col: str) -> F.Column:
-    values = [f"`{a}`" for a in AXES]
-    return F.sqrt(F.expr(sq_dist_sql(values, f"`{col}`", len(AXES))))
+def _distance_to(col: str, d: int | None) -> F.Column:
+    """Distance of ``features`` to the array ``col``; compiled arithmetic if the width ``d`` is known."""
+    if d is None:
+        return F.sqrt(array_sq_dist("features", col))
+    return F.sqrt(F.expr(sq_dist_sql([f"`features`[{i}]" for i in range(d)], f"`{col}`", d)))
 
 
-def stray_model(points: DataFrame, keys, fence: float = FENCE, exact: bool = True) -> DataFrame:
+def stray_model(points: DataFrame, keys, fence: float = FENCE, exact: bool = True,
+                d: int | None = None) -> DataFrame:
     """Per group: ``median`` point, ``q1``, ``q3`` and ``fence_value``.
 
-    ``points`` holds the keys and x y z u v w. The table is small (one row
+    ``points`` holds the keys and ``features``. The table is small (one row
     per group) and materialised, since every point is checked against it.
     """
     med = materialize(median_points(points, keys, exact))
-    dist = attach(points.select(*keys, *AXES), med, keys).select(
-        *keys, _distance_to("median").alias("distance")
+    dist = attach(points.select(*keys, "features"), med, keys).select(
+        *keys, F.lit(0).alias("col"), _distance_to("median", d).alias("v")
     )
-    q = _percentiles(dist, keys, ["distance"], [0.25, 0.75], exact)
+    q = exact_long(dist, keys, [0.25, 0.75], slack=0.0 if exact else RANK_SLACK)
     quart = q.groupBy(*keys).agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"),
@@ -67,28 +66,44 @@ def stray_model(points: DataFrame, keys, fence: float = FENCE, exact: bool = Tru
     return materialize(med.join(quart, list(keys)).withColumn("fence_value", fv))
 
 
-def flag_points(points: DataFrame, model: DataFrame, keys) -> DataFrame:
+def flag_points(points: DataFrame, model: DataFrame, keys, d: int | None = None) -> DataFrame:
     """The points with ``distance`` from their group's median and ``is_stray``."""
     joined = attach(points, model.select(*keys, "median", "fence_value"), keys)
-    return joined.withColumn("distance", _distance_to("median")).withColumn(
+    return joined.withColumn("distance", _distance_to("median", d)).withColumn(
         "is_stray", F.col("distance") > F.col("fence_value")
     ).drop("median", "fence_value")
 
 
 def _assigned(ctx: ClusterContext) -> DataFrame:
-    return ctx.assigned().select("point_id", *KEYS, *AXES)
+    return ctx.assigned().select("point_id", *ctx.keys, "features")
 
 
 def cluster_stray_model(ctx: ClusterContext, fence: float = FENCE, exact: bool = True):
     """The per-cluster stray model of a context, computed once per setting."""
     key = ("stray_model", fence, exact)
     if key not in ctx.tables:
-        ctx.tables[key] = stray_model(_assigned(ctx), KEYS, fence, exact)
+        ctx.tables[key] = stray_model(_assigned(ctx), ctx.keys, fence, exact, ctx.d)
     return ctx.tables[key]
 
 
 def stray_flags(ctx: ClusterContext, fence: float = FENCE, exact: bool = True) -> DataFrame:
-    return flag_points(_assigned(ctx), cluster_stray_model(ctx, fence, exact), KEYS)
+    return flag_points(_assigned(ctx), cluster_stray_model(ctx, fence, exact), ctx.keys, ctx.d)
+
+
+def trimmed_diagnosis(ctx: ClusterContext, fence: float = FENCE) -> DataFrame:
+    """Every cluster measured and named after its stray points are removed.
+
+    The columns of :func:`diagnose_summary` for the points kept (``mean`` is
+    their centre), and ``strays``, the number of points removed.
+    """
+    flags = materialize(stray_flags(ctx, fence))
+    removed = flags.groupBy(*ctx.keys).agg(F.sum(F.col("is_stray").cast("long")).alias("strays"))
+    kept = flags.where(~F.col("is_stray")).select(*ctx.keys, "features")
+    near = None if ctx.d else ctx.centers().select(*ctx.keys, F.col("center").alias("shift"))
+    basis = materialize(pca_fit(kept, ctx.keys, "features", ctx.d, shifts=near))
+    scored = pca_project(kept, basis, ctx.keys, "features", ctx.d)
+    summary = materialize(cluster_summary(scored, basis, None, ctx.keys, ctx.d))
+    return diagnose_summary(summary).join(removed, ctx.keys)
 
 
 def flag_strays(spark: SparkSession, root: str, fence: float = FENCE) -> DataFrame:
@@ -122,8 +137,8 @@ def axis_alignment(
     else:
         pts = pts.withColumn("median", F.array(*[F.lit(float(v)) for v in origin]))
     active = sum(
-        (F.when(F.abs(F.col(a) - F.col("median")[i]) > F.lit(tol), 1).otherwise(0)
-         for i, a in enumerate(AXES)),
+        (F.when(F.abs(F.col("features")[i] - F.col("median")[i]) > F.lit(tol), 1).otherwise(0)
+         for i in range(len(AXES))),
         F.lit(0),
     )
     counts = pts.withColumn("active_axes", active.cast("int")).groupBy(*KEYS, "active_axes").agg(
@@ -143,7 +158,7 @@ def kmeans_fit_trimmed(spark: SparkSession, root: str, fence: float = FENCE) ->
     """
     ctx = context(spark, root)
     rows = materialize(stray_flags(ctx, fence).select(
-        "dataset_id", "point_id", features_array(AXES).alias("features"), "is_stray"))
+        "dataset_id", "point_id", "features", "is_stray"))
     start = {key: found[0] for key, found in ctx.fit.clusters.items()}
     fit = refine(spark, rows.where("not is_stray"), ["dataset_id"], ctx.fit.key_fields, len(AXES),
                  "features", start)

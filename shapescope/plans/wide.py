@@ -7,6 +7,8 @@ instead of thousands of pairwise covariance aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,13 @@ from shapescope.operators.measure import extents_expr
 from shapescope.operators.pca import dimension_expr, pca_fit, ratios_expr
 from shapescope.plans.context import ClusterContext, cluster_points, remembered
 from shapescope.plans.quality import assemble_wide_features
+from shapescope.plans.strays import FENCE, trimmed_diagnosis
 from shapescope.sources.tables import DEFAULT_K, catalog, read_table, table_path
 
 
-
-def valid_wide(spark: SparkSession, root: str) -> DataFrame:
+def valid_wide(spark: SparkSession, root: str, table: str = "wide_points") -> DataFrame:
     """Valid wide vectors, one per vec_id."""
-    return assemble_wide_features(spark, root).dropDuplicates(["vec_id"])
+    return assemble_wide_features(spark, root, table).dropDuplicates(["vec_id"])
 
 
 def wide_pca_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -60,18 +62,23 @@ def embedding_dimension_by_label(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def wide_context(spark: SparkSession, root: str, seed: int = 101) -> ClusterContext:
-    """k-means per wide dataset (k = declared_k or 6) over all its axes."""
+def wide_context(spark: SparkSession, root: str, seed: int = 101,
+                 tables: tuple[str, ...] = ("wide_points",)) -> ClusterContext:
+    """k-means per wide dataset (k = declared_k or 6) over all its axes.
+
+    An id found in two of the ``tables`` stands for two vectors.
+    """
 
     def build():
         cat = catalog(spark, root)
-        pts = valid_wide(spark, root).withColumnRenamed("vec_id", "point_id")
+        pts = reduce(DataFrame.unionByName, (
+            valid_wide(spark, root, t).withColumn("point_id", F.xxhash64("vec_id", F.lit(t))) for t in tables))
         groups = cat.where(F.col("n_axes") != 6).select(
             "dataset_id", F.coalesce("declared_k", F.lit(DEFAULT_K)).cast("int").alias("k")
         )
         return cluster_points(spark, pts, ["dataset_id"], groups, None, seed)
 
-    paths = [table_path(root, "wide_points"), table_path(root, "shape_datasets")]
+    paths = [table_path(root, t) for t in (*tables, "shape_datasets")]
     return remembered(spark, "wide_points", paths, seed, build)
 
 
@@ -93,3 +100,15 @@ def write_wide_report(spark: SparkSession, root: str, out: str, quarantine_out:
         "vec_id", "dataset_id", "reason"
     ).write.mode("errorifexists").parquet(quarantine_out)
 
+
+def shape_report_wide(spark: SparkSession, root: str, fence: float = FENCE) -> DataFrame:
+    """Dimension, shape name and size of every wide cluster, live and bulk vectors together.
+
+    Stray vectors are removed first. Extents cover the cluster's own dimensions only.
+    """
+    ctx = wide_context(spark, root, tables=("wide_points", "wide_backfill"))
+    return trimmed_diagnosis(ctx, fence).select(
+        "dataset_id", "cluster_id", "n", "strays", "dimension",
+        F.when(F.col("shape") != "unknown", F.col("family")).alias("family"), "shape",
+        F.slice("extents", F.lit(1), F.col("dimension")).alias("extents"),
+    )

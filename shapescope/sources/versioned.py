@@ -92,7 +92,7 @@ def commit(spark: SparkSession, table: str, updates: dict[str, str]) -> dict[str
 
 
 def read(spark: SparkSession, table: str, schema: str, key: str | None = None,
-         sub: str = "") -> DataFrame:
+         sub: str = "", file_format: str = "parquet") -> DataFrame:
     """The current rows: each part folder filtered to the keys it owns.
 
     With ``key`` None the manifest holds one entry and its folder is read whole.
@@ -103,11 +103,11 @@ def read(spark: SparkSession, table: str, schema: str, key: str | None = None,
         if not manifest:
             return spark.createDataFrame([], schema)
         folder = next(iter(manifest.values()))
-        return spark.read.schema(schema).parquet(f"{table}/{folder}{suffix}")
+        return spark.read.schema(schema).format(file_format).load(f"{table}/{folder}{suffix}")
     parts = []
     for folder in sorted(set(manifest.values())):
         ids = [int(k) for k, v in manifest.items() if v == folder]
-        df = spark.read.schema(schema).parquet(f"{table}/{folder}{suffix}")
+        df = spark.read.schema(schema).format(file_format).load(f"{table}/{folder}{suffix}")
         parts.append(df.where(F.col(key).isin(ids)))
     if not parts:
         return spark.createDataFrame([], schema)

@@ -4,8 +4,9 @@ All streams read the point table with its declared schema, de-duplicate on
 ``point_id`` in the state store (no watermark: a copy may arrive at any
 delay, so every id seen is remembered) and write through a checkpointed
 sink, so a stopped query restarts where it left off with no loss and no
-duplicates. Stored per-dataset and per-cluster tables (centres, median
-points, fences) are small static tables joined by broadcast.
+duplicates. The ids are kept by RocksDB on the executors' disks, not in their
+heaps. Stored per-dataset and per-cluster tables (centres, median points,
+fences) are small static tables, broadcast behind a check of their size.
 
 Each ``*_stream`` function of (spark, root) runs its stream to completion
 over the table (``availableNow``) in a work folder under the session's
@@ -15,11 +16,9 @@ result over the whole table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shapescope.functions.columns import (
     AXES,
@@ -28,33 +27,26 @@ from shapescope.functions.columns import (
     features_array,
     nearest_of,
 )
-from shapescope.operators.materialize import checkpoint_dir
+from shapescope.operators.attach import attach
+from shapescope.operators.materialize import work_dir
 from shapescope.sources import versioned
 from shapescope.sources.tables import SPACE_POINTS_SCHEMA, catalog, table_path
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Columns of the ingested points table, in order.
 POINT_COLUMNS = [
     "point_id", "dataset_id", "captured_at", "ingested_at", *AXES, "source_file", "capture_note",
 ]
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's sink and checkpoint, under the shared checkpoint folder.
-
-    Where no such folder is named, the session's warehouse folder is used,
-    which all executors share as well.
-    """
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-    base = base or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/shapescope-{name}-{uuid.uuid4().hex[:12]}"
-
-
 def point_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None):
     """The point table at ``source`` (a folder of files, or one file) as a stream."""
     reader = spark.readStream.schema(SPACE_POINTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    fs, p = _fs(spark, source)
+    fs, p = versioned._fs(spark, source)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         reader = reader.option("pathGlobFilter", p.getName())
         source = p.getParent().toString()
@@ -68,10 +60,23 @@ def _known(cat: DataFrame) -> DataFrame:
 def _valid_unique(stream: DataFrame, cat: DataFrame) -> DataFrame:
     """Valid points of catalogued datasets, each point_id once."""
     ok = stream.where(F.col("dataset_id").isNotNull() & all_finite(AXES))
-    ok = ok.join(F.broadcast(_known(cat)), ["dataset_id"], "left_semi")
+    ok = attach(ok, _known(cat), ["dataset_id"], "left_semi")
     return ok.dropDuplicates(["point_id"])
 
 
+def _start(writer: DataStreamWriter, spark: SparkSession, out: str | None = None) -> StreamingQuery:
+    """Start a stream whose state lives in RocksDB; the session's own setting stays as it was."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start(out)
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -83,13 +88,13 @@ def start_ingest(spark, source, cat, out, checkpoint, max_files_per_trigger=None
     """Append one row per distinct point_id, all columns kept, with ``is_valid``."""
     stream = point_stream(spark, source, max_files_per_trigger).dropDuplicates(["point_id"])
     known = _known(cat).withColumn("_known", F.lit(True))
-    marked = stream.join(F.broadcast(known), ["dataset_id"], "left").withColumn(
+    marked = attach(stream, known, ["dataset_id"], "left").withColumn(
         "is_valid", F.coalesce(F.col("_known"), F.lit(False)) & all_finite(AXES)
     ).select(*POINT_COLUMNS, "is_valid")
     writer = marked.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     writer = writer.outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(out)
+    return _start(writer, spark, out)
 
 
 def ingest_points_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +115,7 @@ def group_centers(centers: DataFrame) -> DataFrame:
 
 def _assign(stream: DataFrame, centers: DataFrame, k_max: int) -> DataFrame:
     feats = stream.withColumn("features", features_array(AXES))
-    joined = feats.join(F.broadcast(group_centers(centers)), ["dataset_id"])
+    joined = attach(feats, group_centers(centers), ["dataset_id"])
     joined = joined.withColumn("_dists", center_distances("features", "centers", len(AXES), k_max))
     idx, dist2 = nearest_of("_dists")
     return joined.withColumn("cluster_id", idx).withColumn("distance", F.sqrt(dist2)).drop("_dists")
@@ -130,7 +135,7 @@ def start_assign(spark, source, cat, centers, out, checkpoint, max_files_per_tri
     )
     writer = assigned.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(out)
+    return _start(writer, spark, out)
 
 
 def _stored_centers(spark: SparkSession, root: str, base: str) -> DataFrame:
@@ -164,7 +169,7 @@ def start_counts(spark, source, cat, centers, out, checkpoint, max_files_per_tri
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, spark)
 
 
 def cluster_counts_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +187,8 @@ def start_stray_flags(spark, source, cat, model, out, checkpoint, max_files_per_
     centers = model.select("dataset_id", "cluster_id", "center")
     assigned = _assign(pts, centers, _k_max(centers)).drop("distance")
     stored = model.select("dataset_id", "cluster_id", "median", "fence_value")
-    joined = assigned.join(F.broadcast(stored), ["dataset_id", "cluster_id"])
+    # A left join asks for no test of cluster_id, which would repeat its distances in a filter.
+    joined = attach(assigned, stored, ["dataset_id", "cluster_id"], "left")
     dist = F.sqrt(F.aggregate(
         F.zip_with("features", "median", lambda p, q: (p - q) * (p - q)), F.lit(0.0),
         lambda acc, t: acc + t,
@@ -193,7 +199,7 @@ def start_stray_flags(spark, source, cat, model, out, checkpoint, max_files_per_
     )
     writer = flags.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(out)
+    return _start(writer, spark, out)
 
 
 def stray_flags_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -209,13 +215,6 @@ def stray_flags_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # --- incremental refresh of the shape report -------------------------------------
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 REPORT_COLUMNS = ["dataset_id", "cluster_id", "n", "dimension", "shape", "extents"]
 REPORT_SCHEMA = ("dataset_id bigint, cluster_id int, n bigint, dimension int, shape string, "
                  "extents array<double>")
@@ -231,10 +230,10 @@ def refresh_reports(spark: SparkSession, points: DataFrame, cat: DataFrame, tabl
                     seed: int = 101) -> list[int]:
     """Recompute the report rows of datasets that gained new distinct valid points.
 
-    ``points`` is the point table so far. The points already reported are
-    kept in ``<table>/_seen``; a dataset with any point outside it is refitted
-    over all its valid points and its rows are written to a new batch
-    folder. The manifest, which names the part folder of every dataset, is
+    ``points`` is the point table so far. Points only ever arrive, so a dataset
+    changed if it has more valid points than at its last report; these numbers
+    are kept in ``<table>/_seen``. It is refitted over all its valid points and
+    its rows are written to a new batch folder. The manifest, which names the part folder of every dataset, is
     then replaced in one rename, so a refresh that stops midway leaves the
     table as it was, and other datasets' files are never rewritten.
     Returns the refreshed dataset ids.
@@ -246,11 +245,11 @@ def refresh_reports(spark: SparkSession, points: DataFrame, cat: DataFrame, tabl
 
     valid = valid_points(points, cat)
     seen_path = f"{table}/_seen"
-    fs, p = _fs(spark, seen_path)
-    new = valid.select("dataset_id", "point_id")
-    if fs.exists(p):
-        new = new.join(spark.read.parquet(seen_path), ["dataset_id", "point_id"], "left_anti")
-    changed = [r[0] for r in new.select("dataset_id").distinct().collect()]
+    seen = {}
+    if versioned.exists(spark, seen_path):
+        seen = {r[0]: r[1] for r in spark.read.parquet(seen_path).groupBy("dataset_id").agg(F.max("n")).collect()}
+    now = {r[0]: r[1] for r in valid.groupBy("dataset_id").count().collect()}
+    changed = [d for d, n in now.items() if n > seen.get(d, 0)]
     if not changed:
         return []
     ids = F.col("dataset_id").isin(changed)
@@ -261,7 +260,8 @@ def refresh_reports(spark: SparkSession, points: DataFrame, cat: DataFrame, tabl
     part = versioned.new_part()
     rows.write.mode("errorifexists").parquet(f"{table}/{part}")
     versioned.commit(spark, table, {str(int(d)): part for d in changed})
-    new.write.mode("append").parquet(seen_path)
+    spark.createDataFrame([(d, now[d]) for d in changed], "dataset_id bigint, n bigint").write.mode(
+        "append").parquet(seen_path)
     return [int(d) for d in changed]
 
 
