@@ -106,7 +106,9 @@ def test_scores_and_views(spark, case):
         if c.settled:
             scores, one, two, three = (v.loc[part["point_id"]] for v in views)
             far = np.abs(c.x).max()
-            assert np.allclose(scores[[f"pc{j}" for j in range(1, 7)]], c.scores, atol=1e-5 * far)
+            real = c.values > 0  # far from the origin, rounding alone can make up another component
+            got = scores[[f"pc{j}" for j in range(1, 7)]].to_numpy()
+            assert np.allclose(got[:, real], c.scores[:, real], atol=1e-5 * far)
             assert (one["px"] == scores["pc1"]).all() and (two["py"] == scores["pc2"]).all()
             assert (three["pz"] == scores["pc3"]).all()
 
