@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shapescope.llm.joins import attach
 from shapescope.llm.text import mix
 
 ORDER = 4
-MAX_GRAMS = 400_000
+#: A sequence counts if it makes up a millionth of a language's text: at most a million do.
+LEAST_SHARE = 1e-6
 CALIBRATION_ROWS = 4_000
 HELD_OUT = 20
 CHUNK_CHARS = 1 << 20
@@ -234,34 +236,26 @@ def calibrate(model: Identifier, texts: list[str], langs: list[str]) -> None:
     model.limit = max(6.0, 1.5 * float(np.quantile(model.excess(entropy, size, right), 0.999)))
 
 
-def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_grams: int = MAX_GRAMS,
+def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least_share: float = LEAST_SHARE,
           calibration_rows: int = CALIBRATION_ROWS) -> Identifier | None:
     """Learn the languages of ``docs``; rows with a null text or language teach nothing.
 
     Sequences are counted over all rows but one in HELD_OUT (chosen by the
     text's hash), of which at most ``calibration_rows`` set the certainty. A
-    model keeps the sequences of a language above the lowest count that leaves
-    ``max_grams`` at most. None if nothing can be learned.
+    model keeps every sequence that makes up ``least_share`` of its language's
+    text, so it has at most 1 / ``least_share`` however much text there is.
+    None if nothing can be learned.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null").withColumn("part", F.xxhash64("text"))
     held = F.pmod("part", F.lit(HELD_OUT)) == 0
     counts = rows.where(~held).select("text", "lang").mapInArrow(_count, "lang string, gram long, n long").groupBy(
         "lang", "gram").agg(F.sum("n").alias("n")).checkpoint()
-    levels: dict[str, dict[int, int]] = {}
-    for r in counts.groupBy("lang", F.least("n", F.lit(1000)).alias("n")).agg(F.count("*").alias("c")).collect():
-        levels.setdefault(r["lang"], {})[r["n"]] = r["c"]
-    if not levels:
+    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size"))
+    kept = attach(counts, sizes, ["lang"]).where(F.col("n") >= least_share * F.col("size")).select(
+        "lang", "gram", "n").toArrow().to_pandas()
+    if kept.empty:
         return None
-    least = F.lit(1)
-    for lang, by_count in levels.items():
-        total, floor = sum(by_count.values()), 1
-        while total > max_grams and floor < 1000:
-            total -= by_count.get(floor, 0)
-            floor += 1
-        if floor > 1:
-            least = F.when(F.col("lang") == lang, floor).otherwise(least)
-    kept = counts.where(F.col("n") >= least).toArrow().to_pandas()
     models = {lang: kneser_ney(own["gram"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy())
               for lang, own in kept.sort_values(["lang", "gram"]).groupby("lang")}
     out = Identifier(list(models), list(models.values()))
