@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shapescope.llm.joins import attach
 
-RATIO = 0.1
+RATIO = 0.01
 MIN_PAGES = 10
 
 _HAS_WORD = r"[^\x20\x09-\x0D]"
