@@ -1,10 +1,11 @@
 """The main text of web pages, by the distribution of text over lines.
 
 Markup is stripped to one line per block, without the lines of menus, adverts,
-forms and other furniture, or those outside the page's article if it marks one.
-Every line weighs what its text is long, less its links, and the weights are
-summed over a sliding window. Text surges where the sum rises above a threshold
-and dives where it falls below; what lies between is kept.
+forms and other furniture. Every line weighs what its text is long, less its
+links, and the weights are summed over a sliding window. Text surges where the
+sum rises above a threshold and dives where it falls below; what lies between is
+kept. Where a page marks its article, the mark adds to the weight of lines inside
+and takes from that of lines outside.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +22,8 @@ from pyspark.sql import types as T
 
 WINDOW = 3
 THRESHOLD = 40
+#: Beside a marked article, a line weighs this share of its text.
+OUTSIDE = 0.1
 
 #: Elements whose content is never text of the page.
 SILENT = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "head", "title",
@@ -132,16 +136,42 @@ def lines(page: str) -> list[tuple[str, int, bool, bool]]:
     return out
 
 
+def _sums(weight: list[float], window: int, beyond: float = 0) -> list[float]:
+    """The sum of the window around every line; ``beyond`` is the weight of what lies before and after."""
+    half = window // 2
+    padded = [beyond] * half + weight + [beyond] * half
+    return [sum(padded[k:k + 2 * half + 1]) for k in range(len(weight))]
+
+
+def _in_article(blocks: list[tuple[str, int, bool, bool]], window: int, threshold: int) -> list[bool]:
+    """Which lines of a marked article are text.
+
+    The mark lifts every line of text to the threshold, however short. A line
+    that is mostly links pulls its window down as much, so a linked heading
+    stands among text and a block of links does not.
+    """
+    weight = [threshold if 2 * linked <= len(text) else -threshold for text, linked, _, _ in blocks]
+    # A line counts as much as all others in its window, so links around a paragraph don't take it along.
+    own = max(0, 2 * (window // 2) - 1)
+    return [total + own * w >= 0 for total, w in zip(_sums(weight, window, threshold), weight)]
+
+
 def extract(page: str | None, window: int = WINDOW, threshold: int = THRESHOLD) -> str:
     """The main text of a page, one line per block; empty if there is none."""
     blocks = [block for block in lines(page or "") if not block[2]]
     marked = any(inside for _, _, _, inside in blocks)
-    blocks = [block for block in blocks if block[3] or not marked]
-    weight = [len(text) - linked for text, linked, _, _ in blocks]
-    sums = [sum(weight[max(0, k - window // 2):k + window // 2 + 1]) for k in range(len(blocks))]
-    # In a marked article any text is above the threshold; elsewhere a short page lowers it.
-    least = 0 if marked else max(1, min(threshold, max(sums, default=0) // 5))
-    return "\n".join(text for (text, *_), total in zip(blocks, sums) if total >= least)
+    kept: list[str] = []
+    for inside, part in groupby(blocks, key=lambda block: block[3]):
+        stretch = list(part)
+        if inside:
+            chosen = _in_article(stretch, window, threshold)
+        else:
+            sums = _sums([(len(text) - linked) * (OUTSIDE if marked else 1) for text, linked, _, _ in stretch], window)
+            # A short page without a marked article lowers the threshold.
+            least = threshold if marked else max(1, min(threshold, max(sums) // 5))
+            chosen = [total >= least for total in sums]
+        kept += [text for (text, *_), keep in zip(stretch, chosen) if keep]
+    return "\n".join(kept)
 
 
 def _run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -159,3 +159,16 @@ def test_main_text_of_pages(spark, body):
     got = {r["page_id"]: (r["text"], r["n_chars"]) for r in main_text.extract_main_text(pages).collect()}
     assert got[1][0] == "A & B\nSome textual line.\nx\nEnd <p>" and got[1][1] == len(got[1][0])
     assert got[2] == ("", 0) and got[3] == ("", 0) and got[4][0] == "bare words"
+
+
+def test_blocks_of_links_in_an_article_are_not_text():
+    links = "".join(f"<li><a href='/{k}'>Another page of this site, number {k}</a></li>" for k in range(5))
+    body = (f"<article><h1><a href='/'>Title</a></h1><p>By me</p><p>{'Some text. ' * 20}</p><ul>{links}</ul>"
+            "<p>Short end.</p></article><div>Printed on paper</div>")
+    assert main_text.extract(PAGE.format(body=body)).split("\n") == [
+        "Title", "By me", ("Some text. " * 20).strip(), "Short end."]
+
+
+def test_long_text_beside_a_marked_teaser_is_kept():
+    body = f"<article><p>A teaser.</p></article><div><p>{'The whole story. ' * 40}</p></div>"
+    assert main_text.extract(PAGE.format(body=body)).endswith("The whole story.")
