@@ -35,7 +35,9 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
           "i", "img", "input", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span",
           "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-#: Words in class, id or role that mark furniture.
+#: Elements whose id names their topic, for links to it.
+ANCHORED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
+#: Words in class, id or role that mark furniture; in an article only as whole names.
 HINTS = {"ad", "ads", "advert", "advertisement", "adsense", "banner", "sponsor", "sponsored", "promo", "promotion",
          "cookie", "cookies", "consent", "gdpr", "notice", "popup", "modal", "overlay", "newsletter", "subscribe",
          "subscription", "share", "sharing", "social", "sidebar", "side", "widget", "menu", "nav", "navbar",
@@ -48,7 +50,7 @@ _TOKEN = re.compile(
     r"|<(script|style|noscript|template|textarea|iframe|svg|title|select)\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-zA-Z][^>]*>",
     re.S | re.I)
-_MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
+_MARKS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 _UNSEEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -58,10 +60,14 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or name in ("html", "body", "article", "main"):
         return False
-    marks = " ".join("".join(m) for m in _MARKS.findall(attributes))
-    words = {w.lower() for w in _PARTS.findall(marks)}
-    if in_article and name == "header":
-        words.discard("header")
+    marks = [(kind.lower(), "".join(values)) for kind, *values in _MARKS.findall(attributes)]
+    if in_article:
+        # Whole names only, and no anchors: "side-effects" and "related-work" are topics here.
+        words = {w.lower() for kind, value in marks if kind != "id" or name not in ANCHORED for w in value.split()}
+        if name == "header":
+            words.discard("header")
+    else:
+        words = {w.lower() for _, value in marks for w in _PARTS.findall(value)}
     return bool(words & HINTS) or bool(_UNSEEN.search(re.sub(r"=\s*(\"[^\"]*\"|'[^']*')", lambda m: m[0]
                                                           if "none" in m[0] or "true" in m[0] else "", attributes)))
 
@@ -113,7 +119,7 @@ def lines(page: str) -> list[tuple[str, int, bool, bool]]:
             # An article opens here even if an element before it was never closed.
             hidden = None
             if not closing:
-                if not _is_furniture("div", token[4], True):
+                if not _is_furniture("div", token[4], article is not None):
                     article = (name, 1) if article is None else (article[0], article[1] + (name == article[0]))
                 else:
                     hidden = (name, 1)

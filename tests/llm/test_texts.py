@@ -172,3 +172,11 @@ def test_blocks_of_links_in_an_article_are_not_text():
 def test_long_text_beside_a_marked_teaser_is_kept():
     body = f"<article><p>A teaser.</p></article><div><p>{'The whole story. ' * 40}</p></div>"
     assert main_text.extract(PAGE.format(body=body)).endswith("The whole story.")
+
+
+def test_topics_in_an_article_are_not_furniture():
+    body = ("<article><h2 id='side-effects'>Side effects</h2><p class='search-results'>None were found.</p>"
+            "<section id='related-work'><p>Others tried.</p></section><section id='search'><h3 id='notice'>How</h3>"
+            "</section><div class='box ad'>Buy</div><div id='comments'>First!</div></article>")
+    assert main_text.extract(PAGE.format(body=body)).split("\n") == [
+        "Side effects", "None were found.", "Others tried.", "How"]
