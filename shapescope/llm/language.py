@@ -1,8 +1,9 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 One model of four-character sequences per language, counted over all its
-training documents. A model is a set of sorted arrays of hashed character
-sequences with their discounted shares and back-off weights. A text gets the
+training documents. A model is a set of sorted arrays of character sequences and their
+counts, made by Spark and mapped from files that every executor gets, so it may
+be larger than memory. A text gets the
 language whose model needs the fewest nats per character. Held-out training
 documents set how surely that is said, and from where on a text fits none of
 the languages.
@@ -10,25 +11,27 @@ the languages.
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shapescope.llm.joins import attach
-from shapescope.llm.text import mix
-
 ORDER = 4
-#: A sequence counts if it makes up a millionth of a language's text: at most a million do.
-LEAST_SHARE = 1e-6
 CALIBRATION_ROWS = 4_000
 HELD_OUT = 20
 CHUNK_CHARS = 1 << 20
 _SPACE = 32
+#: Folders of fitted models; they go when Python ends, as data frames may read them until then.
+_FOLDERS: list[tempfile.TemporaryDirectory] = []
 
 
 def _fold_table() -> np.ndarray:
@@ -117,58 +120,134 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out(lang)
 
 
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+def _find(keys: np.ndarray, wanted: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """The ``values`` of the ``wanted`` keys; 0 for those that are missing."""
     if len(keys) == 0:
-        return np.full(len(wanted), missing)
+        return [np.zeros(len(wanted)) for _ in values]
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
+    found = keys[at] == wanted
+    return [np.where(found, v[at], 0.0) for v in values]
+
+
+def _discount(once: float, twice: float) -> float:
+    return min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
 
 
 @dataclass
 class CharacterModel:
-    """An interpolated Kneser-Ney model; arrays per order, sorted by hash."""
+    """An interpolated Kneser-Ney model; arrays per order, sorted by key as signed numbers.
+
+    The longest order has the counts of its sequences; every shorter one the
+    number of different characters that precede a sequence. A context has the
+    sum of its sequences' counts and their number.
+    """
 
     seen: list = field(default_factory=list)
-    share: list = field(default_factory=list)
+    count: list = field(default_factory=list)
     context: list = field(default_factory=list)
-    rest: list = field(default_factory=list)
+    total: list = field(default_factory=list)
+    kinds: list = field(default_factory=list)
+    discount: list = field(default_factory=list)
 
     def log_chance(self, grams: np.ndarray) -> np.ndarray:
         """The log probability of each sequence's last character after the others."""
         chance = np.full(len(grams), 1.0 / (1 << 16))
         for k in range(ORDER):
             part = grams & np.uint64((1 << 16 * (k + 1)) - 1)
-            share = _find(self.seen[k], self.share[k], mix(part), 0.0)
-            rest = _find(self.context[k], self.rest[k], mix(part >> np.uint64(16)), 1.0)
-            chance = share + rest * chance
+            n, = _find(self.seen[k], part.view(np.int64), self.count[k])
+            total, kinds = _find(self.context[k], (part >> np.uint64(16)).view(np.int64), self.total[k], self.kinds[k])
+            known = np.maximum(total, 1)
+            rest = np.where(total > 0, self.discount[k] * kinds / known, 1.0)
+            chance = np.maximum(n - self.discount[k], 0) / known + rest * chance
         return np.log(chance)
 
 
 def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
-    """Fit a model to the counts of distinct sequences.
-
-    The longest order uses the counts; every shorter one the number of
-    different characters that precede a sequence.
-    """
+    """Fit a model in memory to the counts of distinct sequences."""
     levels = []
-    keys, n = grams, counts.astype(float)
+    keys, n = grams, counts
     for k in range(ORDER - 1, -1, -1):
-        once, twice = (n == 1).sum(), (n == 2).sum()
-        discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
+        order = np.argsort(keys.view(np.int64))
         context, of = np.unique(keys >> np.uint64(16), return_inverse=True)
-        total, kinds = np.bincount(of, n), np.bincount(of)
-        levels.append((mix(keys), np.maximum(n - discount, 0) / total[of],
-                       mix(context), np.minimum(discount, 1) * kinds / total))
+        levels.append((keys.view(np.int64)[order], n[order], context.view(np.int64), np.bincount(of, n),
+                       np.bincount(of), _discount((n == 1).sum(), (n == 2).sum())))
         keys, n = np.unique(keys & np.uint64((1 << 16 * k) - 1), return_counts=True)
-        n = n.astype(float)
-    model = CharacterModel()
-    for seen, share, context, rest in reversed(levels):
-        order, other = np.argsort(seen), np.argsort(context)
-        model.seen.append(seen[order])
-        model.share.append(share[order])
-        model.context.append(context[other])
-        model.rest.append(rest[other])
-    return model
+    return CharacterModel(*(list(x) for x in zip(*reversed(levels))))
+
+
+def _tables(counts: DataFrame) -> DataFrame:
+    """The arrays of all models as rows (lang, part, key, a, b).
+
+    For order k from 0, part 3k has the sequences, part 3k + 1 the contexts,
+    and part 3k + 2 how many sequences were counted once and twice.
+    """
+    out = []
+    for k in range(ORDER - 1, -1, -1):
+        context, n = F.shiftrightunsigned("gram", 16), F.col("n")
+        out += [
+            counts.select("lang", F.lit(3 * k).alias("part"), F.col("gram").alias("key"), n.alias("a"),
+                          F.lit(0).cast("long").alias("b")),
+            counts.groupBy("lang", context.alias("key")).agg(F.sum("n").alias("a"), F.count("*").alias("b")).select(
+                "lang", F.lit(3 * k + 1).alias("part"), "key", "a", "b"),
+            counts.groupBy("lang").agg(F.count_if(n == 1).alias("a"), F.count_if(n == 2).alias("b")).select(
+                "lang", F.lit(3 * k + 2).alias("part"), F.lit(0).cast("long").alias("key"), "a", "b"),
+        ]
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << 16 * k) - 1).cast("long"))
+        counts = counts.groupBy("lang", shorter.alias("gram")).agg(F.count("*").alias("n"))
+    return reduce(DataFrame.unionAll, out)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows of _tables as stretches of one language and part, each column as bytes."""
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        lang = batch.column(0).dictionary_encode()
+        part, *columns = (c.to_numpy() for c in batch.columns[1:])
+        group = lang.indices.to_numpy().astype(np.int64) * 3 * ORDER + part
+        first = np.r_[0, np.flatnonzero(np.diff(group)) + 1]
+        last = np.r_[first[1:], len(group)]
+        yield pa.RecordBatch.from_arrays(
+            [lang.take(pa.array(first)).cast(pa.string()), pa.array(part[first], pa.int32()),
+             *(pa.array([c[i:j].tobytes() for i, j in zip(first, last)], pa.binary()) for c in columns)],
+            ["lang", "part", "key", "a", "b"])
+
+
+def _store(counts: DataFrame) -> tuple[list[str], dict[str, dict[int, tuple[int, int]]]]:
+    """Fit all models in Spark and write them to files for all executors, a partition at a time.
+
+    Returns the files of the columns key, a and b, and where in them each part of each language lies.
+    """
+    _FOLDERS.append(tempfile.TemporaryDirectory(prefix="languages-"))
+    folder, mark = os.path.realpath(_FOLDERS[-1].name), uuid.uuid4().hex
+    paths = [f"{folder}/{mark}-{column}" for column in ("key", "a", "b")]
+    spans: dict[str, dict[int, tuple[int, int]]] = {}
+    packed = _tables(counts).orderBy("lang", "part", "key").mapInArrow(
+        _pack, "lang string, part int, key binary, a binary, b binary")
+    at = 0
+    with open(paths[0], "wb") as keys, open(paths[1], "wb") as a, open(paths[2], "wb") as b:
+        for row in packed.toLocalIterator():
+            for file, column in ((keys, row["key"]), (a, row["a"]), (b, row["b"])):
+                file.write(column)
+            own, size = spans.setdefault(row["lang"], {}), len(row["key"]) // 8
+            own[row["part"]] = own.get(row["part"], (at,))[0], at + size
+            at += size
+    if spans:
+        for path in paths:
+            counts.sparkSession.sparkContext.addFile(path)
+    return paths, spans
+
+
+def _models(paths: list[str], spans: dict[str, dict[int, tuple[int, int]]]) -> list[CharacterModel]:
+    """The stored models, mapped from their files."""
+    key, a, b = (np.asarray(np.memmap(path, np.int64, "r")) for path in paths)
+    out = []
+    for own in spans.values():
+        seen, context, often = ([slice(*own[3 * k + kind]) for k in range(ORDER)] for kind in range(3))
+        out.append(CharacterModel([key[x] for x in seen], [a[x] for x in seen], [key[x] for x in context],
+                                  [a[x] for x in context], [b[x] for x in context],
+                                  [_discount(int(a[x][0]), int(b[x][0])) for x in often]))
+    return out
 
 
 @dataclass
@@ -181,6 +260,8 @@ class Identifier:
     usual: np.ndarray | None = None
     spread: np.ndarray | None = None
     limit: float = np.inf
+    #: Where the models are stored, as _store returns it.
+    stored: tuple = ()
 
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Nats per character of every text under every model, and the texts' lengths in characters."""
@@ -236,40 +317,33 @@ def calibrate(model: Identifier, texts: list[str], langs: list[str]) -> None:
     model.limit = max(6.0, 1.5 * float(np.quantile(model.excess(entropy, size, right), 0.999)))
 
 
-def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least_share: float = LEAST_SHARE,
+def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
           calibration_rows: int = CALIBRATION_ROWS) -> Identifier | None:
     """Learn the languages of ``docs``; rows with a null text or language teach nothing.
 
     Sequences are counted over all rows but one in HELD_OUT (chosen by the
     text's hash), of which at most ``calibration_rows`` set the certainty. A
-    model keeps every sequence that makes up ``least_share`` of its language's
-    text, so it has at most 1 / ``least_share`` however much text there is.
-    None if nothing can be learned.
+    model keeps every counted sequence. None if nothing can be learned.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null").withColumn("part", F.xxhash64("text"))
     held = F.pmod("part", F.lit(HELD_OUT)) == 0
     counts = rows.where(~held).select("text", "lang").mapInArrow(_count, "lang string, gram long, n long").groupBy(
         "lang", "gram").agg(F.sum("n").alias("n")).checkpoint()
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size"))
-    kept = attach(counts, sizes, ["lang"]).where(F.col("n") >= least_share * F.col("size")).select(
-        "lang", "gram", "n").toArrow().to_pandas()
-    if kept.empty:
+    paths, spans = _store(counts)
+    if not spans:
         return None
-    models = {lang: kneser_ney(own["gram"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy())
-              for lang, own in kept.sort_values(["lang", "gram"]).groupby("lang")}
-    out = Identifier(list(models), list(models.values()))
+    out = Identifier(list(spans), _models(paths, spans), stored=(paths, spans))
     sample = rows.where(held).orderBy("part", "lang").limit(calibration_rows).select(
         "text", "lang").collect()
     calibrate(out, [r["text"] for r in sample], [r["lang"] for r in sample])
     return out
 
 
-def _predict(shared):
+def _predict(state: dict):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = dict(shared.value)
-        state["models"] = [CharacterModel(*m) for m in state["models"]]
-        model = Identifier(**state)
+        paths, spans = state["stored"]
+        model = Identifier(models=_models([SparkFiles.get(os.path.basename(p)) for p in paths], spans), **state)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             langs, sure, refused = model.identify(texts)
@@ -293,9 +367,8 @@ def identify_languages(docs: DataFrame, model: Identifier | None, id_col: str =
     if model is None:
         return rows.select(F.col("id").alias(id_col), F.lit(None).cast("string").alias("language"),
                            F.lit(0.0).alias("certainty"), F.lit(True).alias("rejected"))
-    state = vars(model) | {"models": [tuple(vars(m).values()) for m in model.models]}
-    shared = docs.sparkSession.sparkContext.broadcast(state)
-    found = rows.mapInArrow(_predict(shared), T.StructType([
+    state = {name: value for name, value in vars(model).items() if name != "models"}
+    found = rows.mapInArrow(_predict(state), T.StructType([
         T.StructField("id", rows.schema["id"].dataType), T.StructField("lang", T.StringType()),
         T.StructField("certainty", T.DoubleType()), T.StructField("rejected", T.BooleanType())]))
     return found.select(F.col("id").alias(id_col), F.col("lang").alias("language"), "certainty", "rejected")

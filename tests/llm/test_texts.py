@@ -44,6 +44,18 @@ def test_character_model_is_a_distribution():
         assert np.exp(model.log_chance(every)).sum() == pytest.approx(1.0)
 
 
+def test_language_models_keep_rare_sequences(spark):
+    rng = random.Random(5)
+    rows = [(text_of(rng, "xa", 4000) + f" {chr(0x4E00 + k)}{chr(0x9000 + k)}", "xa") for k in range(120)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    counted = [r["text"] for r in docs.where(F.pmod(F.xxhash64("text"), F.lit(language.HELD_OUT)) != 0).collect()]
+    grams, counts = np.unique(language.sequences(counted)[0], return_counts=True)
+    assert counts.min() == 1 and counts.sum() > 2_000_000
+    model, whole = language.train(docs).models[0], language.kneser_ney(grams, counts)
+    assert [len(x) for x in model.seen] == [len(x) for x in whole.seen] and model.discount == whole.discount
+    assert np.allclose(model.log_chance(grams), whole.log_chance(grams))
+
+
 def test_toxicity_from_labels_and_disguises(spark):
     rng = random.Random(6)
     rows, labels = [], []
