@@ -43,10 +43,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the documents that the mix takes, with the number of ``copies`` it takes of each."""
-    taken = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    taken = taken.groupBy("doc_id").agg(F.sum("copies").alias("copies"))
-    return docs.join(measured(taken), "doc_id").select(*COLUMNS, "copies")
+    """Keep the documents that the mix takes, with the number of ``copies`` it takes of each.
+
+    Ids may be null or repeated, so a row is known by its place in the Parquet files.
+    """
+    place = ["_file", "_row"]
+    docs = docs.select(*COLUMNS, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    taken = mixing.mix_sources(docs, keep=tuple(place)).where("copies > 0").select(*place, "copies")
+    return docs.join(measured(taken), place).select(*COLUMNS, "copies")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -125,7 +125,8 @@ def _fly(seed: int):
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", weights: tuple[float, ...] = WEIGHTS,
-                total: float = TOTAL, most: float = MOST, seed: int = 17) -> DataFrame:
+                total: float = TOTAL, most: float = MOST, seed: int = 17,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """How often each document enters the mix; one row per row of ``docs``.
 
     Returns the id, ``source``, ``size`` (words; 0 for a null text),
@@ -133,11 +134,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``taken`` = ``copies`` x ``size``. A source's taken words come near its
     target (within half a document, as a rule far nearer), up to ``most`` copies of a document are
     taken, and reruns agree. Documents without words have no copies. Rows that
-    repeat an id are documents of their own. ``most`` is a whole number.
+    repeat an id are documents of their own. ``most`` is a whole number. The
+    columns ``keep`` of ``docs`` come last.
     """
     sized = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
+        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *keep).checkpoint()
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, total, most)
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -145,7 +147,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "id", "source", "size", "source_size", "target",
         F.floor(F.col("rate") + _OPEN).alias("certain"),
         F.greatest(F.lit(0.0), F.col("rate") - F.floor(F.col("rate") + _OPEN)).alias("chance"),
-        F.xxhash64("id", "size", F.lit(seed)).alias("draw"))
+        F.xxhash64("id", "size", F.lit(seed)).alias("draw"), *keep)
     is_open = (F.col("chance") > _OPEN) & (F.col("chance") < 1 - _OPEN)
     done, rows, level = [rows.where(~is_open)], rows.where(is_open), 0
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema.fields])
@@ -167,4 +169,4 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         out = out.unionAll(part)
     copies = F.col("certain") + F.round("chance").cast("long")
     return out.select(F.col("id").alias(id_col), "source", "size", "source_size", "target",
-                      copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+                      copies.alias("copies"), (copies * F.col("size")).alias("taken"), *keep)

@@ -23,3 +23,13 @@ def test_stages_keep_whole_clean_documents(spark, sf0001, scratch):
                for r in after)
     items = [r["text"] for r in spark.read.parquet(f"{scratch}/benchmark.parquet").collect()]
     assert not any(item in r["text"] for r in after for item in items)
+
+
+def test_mix_counts_rows_with_null_and_repeated_ids_by_themselves(spark, scratch):
+    rows = [(None if k < 20 else 7 if k < 40 else k, f"w{k} " * 10, "en", "a", 40) for k in range(60)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        f"{scratch}/docs")
+    mixed = corpus_pipeline.mix_by_source(spark, spark.read.parquet(f"{scratch}/docs"), scratch).collect()
+    # One source takes one and a half times its words: every row once or twice, 90 in all.
+    assert sorted(r["text"] for r in mixed) == sorted(r[1] for r in rows)
+    assert {r["copies"] for r in mixed} <= {1, 2} and sum(r["copies"] for r in mixed) == 90
