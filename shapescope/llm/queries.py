@@ -6,6 +6,9 @@ and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +17,14 @@ from shapescope.llm import (
     decontaminate,
     language,
     main_text,
+    manifest,
     mixing,
     near_duplicates,
     outliers,
     pseudonyms,
     quality,
+    repeated_passages,
+    token_alignment,
     toxicity,
 )
 
@@ -95,3 +101,40 @@ def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Score every document's quality from its text and its metadata."""
     return quality.score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Align every document's tokens under a byte-level BPE and a SentencePiece vocabulary.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default the one
+    that TOKENIZER_DIR names. ``groups_sha256`` stands for the aligned ids.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_tokens(
+        _table(spark, root, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    groups = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = token_alignment.score_alignments(aligned.withColumn("groups_sha256", groups).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document repeat 13 words or more of an earlier one, and a digest of the rest."""
+    kept = repeated_passages.drop_repeated_passages(_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest of all documents, with every proof tried on a text that may have been altered.
+
+    For a fifth of the documents the text is put into lower case (A to Z only)
+    before its proof is checked, which must fail if that changes anything.
+    """
+    docs = _table(spark, root, "documents")
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "source", manifest.row_digest([*fields, F.col("text")]).alias("leaf"),
+                         F.when(_dealt(5) == 0, manifest.row_digest([*fields, lowered])).alias("altered"))
+    proven = manifest.prove_rows(leaves, "source", "doc_id")
+    folded = manifest.fold(F.coalesce("altered", "leaf"), F.col("proof"))
+    return proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
