@@ -90,20 +90,31 @@ def stray_flags(ctx: ClusterContext, fence: float = FENCE, exact: bool = True) -
     return flag_points(_assigned(ctx), cluster_stray_model(ctx, fence, exact), ctx.keys, ctx.d)
 
 
+def trimmed_points(ctx: ClusterContext, fence: float = FENCE) -> tuple[DataFrame, DataFrame]:
+    """Every cluster's points without its strays, and how many strays each had; computed once per setting."""
+    key = ("trimmed_points", fence)
+    if key not in ctx.tables:
+        flags = materialize(stray_flags(ctx, fence))
+        removed = flags.groupBy(*ctx.keys).agg(F.sum(F.col("is_stray").cast("long")).alias("strays"))
+        ctx.tables[key] = flags.where(~F.col("is_stray")).select("point_id", *ctx.keys, "features"), removed
+    return ctx.tables[key]
+
+
 def trimmed_diagnosis(ctx: ClusterContext, fence: float = FENCE) -> DataFrame:
-    """Every cluster measured and named after its stray points are removed.
+    """Every cluster measured and named after its stray points are removed; computed once per setting.
 
     The columns of :func:`diagnose_summary` for the points kept (``mean`` is
     their centre), and ``strays``, the number of points removed.
     """
-    flags = materialize(stray_flags(ctx, fence))
-    removed = flags.groupBy(*ctx.keys).agg(F.sum(F.col("is_stray").cast("long")).alias("strays"))
-    kept = flags.where(~F.col("is_stray")).select(*ctx.keys, "features")
-    near = None if ctx.d else ctx.centers().select(*ctx.keys, F.col("center").alias("shift"))
-    basis = materialize(pca_fit(kept, ctx.keys, "features", ctx.d, shifts=near))
-    scored = pca_project(kept, basis, ctx.keys, "features", ctx.d)
-    summary = materialize(cluster_summary(scored, basis, None, ctx.keys, ctx.d))
-    return diagnose_summary(summary).join(removed, ctx.keys)
+    key = ("trimmed_diagnosis", fence)
+    if key not in ctx.tables:
+        kept, removed = trimmed_points(ctx, fence)
+        near = None if ctx.d else ctx.centers().select(*ctx.keys, F.col("center").alias("shift"))
+        basis = materialize(pca_fit(kept, ctx.keys, "features", ctx.d, shifts=near))
+        scored = pca_project(kept, basis, ctx.keys, "features", ctx.d)
+        summary = materialize(cluster_summary(scored, basis, None, ctx.keys, ctx.d))
+        ctx.tables[key] = materialize(diagnose_summary(summary).join(removed, ctx.keys))
+    return ctx.tables[key]
 
 
 def flag_strays(spark: SparkSession, root: str, fence: float = FENCE) -> DataFrame:
