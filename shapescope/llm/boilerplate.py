@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapescope.llm.joins import attach
+from shapescope.llm.joins import attach, unused
 
 RATIO = 0.01
-MIN_PAGES = 10
+MIN_PAGES = 3
 
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
@@ -59,16 +59,17 @@ def drop_boilerplate(pages: DataFrame, site_col: str = "source", text_col: str =
     Rows without a site form one site. A null text stays null with no lines.
     Both added columns replace columns of the same name.
     """
+    listed, left = unused(pages, "_boilerplate"), unused(pages, "_kept")
     found = site_boilerplate(pages, site_col, text_col, ratio, min_pages).select(
-        F.col("site").alias(site_col), F.col("boilerplate").alias("_boilerplate"))
+        F.col("site").alias(site_col), F.col("boilerplate").alias(listed))
     joined = attach(pages, found, [site_col])
     lines = F.split(text_col, "\n")
-    kept = F.filter(lines, lambda x: ~F.array_contains("_boilerplate", _key(x)) | ~x.rlike(_HAS_WORD))
-    kept = F.when(F.col("_boilerplate").isNull(), lines).otherwise(kept)
-    joined = joined.withColumn("_kept", kept)
-    whole = ~F.exists("_kept", lambda x: x.rlike(_HAS_WORD))
-    joined = joined.withColumn("_kept", F.when(whole, lines).otherwise(F.col("_kept")))
+    kept = F.filter(lines, lambda x: ~F.array_contains(listed, _key(x)) | ~x.rlike(_HAS_WORD))
+    kept = F.when(F.col(listed).isNull(), lines).otherwise(kept)
+    joined = joined.withColumn(left, kept)
+    whole = ~F.exists(left, lambda x: x.rlike(_HAS_WORD))
+    joined = joined.withColumn(left, F.when(whole, lines).otherwise(F.col(left)))
     return joined.withColumns({
         "n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)),
-        "n_dropped": F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines) - F.size("_kept")),
-    }).withColumn(text_col, F.array_join("_kept", "\n")).drop("_kept", "_boilerplate")
+        "n_dropped": F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines) - F.size(left)),
+    }).withColumn(text_col, F.array_join(left, "\n")).drop(left, listed)

@@ -27,26 +27,42 @@ EDIT_RATE = 0.1
 MIN_CHARS = 40
 SHARD_CHARS = 4 << 20
 
-_FOLD = np.array([
-    c if c >= 128 or chr(c).islower() or chr(c).isdigit() else ord(chr(c).lower()) if chr(c).isupper() else 0
-    for c in range(256)], np.uint8)
 _SPREAD, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(42)
 
 
-def letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lower-case letters and digits (other scripts byte by byte), and the texts' new offsets."""
-    folded = _FOLD[data]
+def fold_table() -> np.ndarray:
+    """What each code point counts as: a letter in lower case or a digit as itself, all else as 0 (nothing)."""
+    table = np.zeros(0x110000, np.uint32)
+    for c in map(chr, range(0x110000)):
+        if c.isalnum():
+            table[ord(c)] = ord(c.lower()[0])
+    return table
+
+
+def letters(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The folded letters and digits of UTF-8 texts, one number each, and the texts' new offsets."""
+    begins = np.flatnonzero((data & 0xC0) != 0x80)
+    lead = data[begins].astype(np.uint32)
+    points = lead.copy()
+    tail = np.concatenate([data, np.zeros(3, np.uint8)]).astype(np.uint32) & 0x3F
+    for low, high, size in ((0xC0, 0xE0, 1), (0xE0, 0xF0, 2), (0xF0, 0xF8, 3)):
+        here = np.flatnonzero((lead >= low) & (lead < high))
+        point = lead[here] & (0x3F >> size)
+        for k in range(1, size + 1):
+            point = (point << 6) | tail[begins[here] + k]
+        points[here] = point
+    folded = fold[np.minimum(points, 0x10FFFF)]
     kept = folded > 0
-    before = np.zeros(len(data) + 1, np.int64)
-    np.cumsum(kept, out=before[1:])
-    return folded[kept], before[offsets]
+    before = np.concatenate([[0], np.cumsum(kept)])
+    return folded[kept], before[np.searchsorted(begins, offsets)]
 
 
 def grams(text: np.ndarray) -> np.ndarray:
-    """The q-gram at every position, as one number each."""
+    """The q-gram at every position, as one number each; letters beyond ASCII count by their last seven bits."""
     if len(text) < Q:
         return np.zeros(0, np.uint64)
-    return np.ndarray((len(text) - Q + 1,), "<u8", text.tobytes(), strides=(1,)).astype(np.uint64)
+    short = np.where(text < 128, text, 128 + text % 128).astype(np.uint8)
+    return np.ndarray((len(short) - Q + 1,), "<u8", short.tobytes(), strides=(1,)).astype(np.uint64)
 
 
 @dataclass
@@ -61,13 +77,14 @@ class Index:
     item: np.ndarray
     position: np.ndarray
     present: np.ndarray
+    fold: np.ndarray
 
 
 def build_index(ids: list, texts: list[str], edit_rate: float) -> Index:
-    reduced = []
+    reduced, fold = [], fold_table()
     for text in texts:
         data = np.frombuffer(text.encode(), np.uint8)
-        reduced.append(letters(data, np.array([0, len(data)]))[0])
+        reduced.append(letters(data, np.array([0, len(data)]), fold)[0])
     lengths = np.array([len(t) for t in reduced], np.int64)
     edits = np.floor(edit_rate * lengths).astype(np.int64)
     keys = np.concatenate([grams(t) for t in reduced]) if reduced else np.zeros(0, np.uint64)
@@ -77,7 +94,7 @@ def build_index(ids: list, texts: list[str], edit_rate: float) -> Index:
     order = np.argsort(keys, kind="stable")
     present = np.zeros(1 << 22, bool)
     present[(keys * _SPREAD) >> _SHIFT] = True
-    return Index(ids, reduced, edits, each - Q * edits, keys[order], item[order], position[order], present)
+    return Index(ids, reduced, edits, each - Q * edits, keys[order], item[order], position[order], present, fold)
 
 
 def aligned_edits(item: np.ndarray, text: np.ndarray, first: int, width: int) -> int:
@@ -86,7 +103,7 @@ def aligned_edits(item: np.ndarray, text: np.ndarray, first: int, width: int) ->
     The band holds the diagonals first .. first + width - 1. Outside ``text`` nothing matches.
     """
     ramp = np.arange(width)
-    padded = np.zeros(len(item) + width, np.uint8)
+    padded = np.zeros(len(item) + width, item.dtype)
     lo, hi = max(0, first), min(len(text), first + len(padded))
     if lo < hi:
         padded[lo - first:hi - first] = text[lo:hi]
@@ -100,7 +117,7 @@ def aligned_edits(item: np.ndarray, text: np.ndarray, first: int, width: int) ->
 
 def search(index: Index, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
     """(text, item, edits) for every item found in the texts of one chunk."""
-    text, starts = letters(data, offsets)
+    text, starts = letters(data, offsets, index.fold)
     here = grams(text)
     at = np.flatnonzero(index.present[(here * _SPREAD) >> _SHIFT])
     lo = np.searchsorted(index.keys, here[at], "left")

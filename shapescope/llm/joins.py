@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 32 << 20
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def measured(small: DataFrame) -> DataFrame:
     """Compute ``small`` once and mark it for broadcast if it holds up to BROADCAST_BYTES.
 

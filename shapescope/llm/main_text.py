@@ -26,13 +26,16 @@ THRESHOLD = 40
 OUTSIDE = 0.1
 
 #: Elements whose content is never text of the page.
-SILENT = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "head", "title",
+SILENT = {"script", "style", "noscript", "template", "svg", "annotation", "annotation-xml", "iframe", "object", "canvas", "head", "title",
           "select", "textarea", "button", "audio", "video", "map"}
 #: Elements that hold a page's furniture.
 FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog"}
 #: Elements that run on within a block.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
-          "i", "img", "input", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span",
+          "i", "img", "input", "ins", "kbd", "label", "mark", "math", "menclose", "mfenced", "mfrac", "mi", "mmultiscripts",
+          "mn", "mo", "mover", "mpadded", "mphantom", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub",
+          "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "q", "rp", "rt", "ruby", "s", "samp",
+          "semantics", "small", "span",
           "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements whose id names their topic, for links to it.
@@ -52,6 +55,7 @@ _TOKEN = re.compile(
     re.S | re.I)
 _MARKS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 _UNSEEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_TARGET = re.compile(r"\bhref\s*=", re.I)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -90,7 +94,8 @@ def lines(page: str) -> list[tuple[str, int, bool, bool]]:
                 linked += len(raw.strip())
 
     def close() -> None:
-        nonlocal linked
+        nonlocal linked, in_link
+        in_link = False  # a link that is not closed ends with its block
         block = " ".join("".join(parts).split())
         if block:
             out.append((block, min(linked, len(block)), hidden is not None, article is not None))
@@ -111,7 +116,8 @@ def lines(page: str) -> list[tuple[str, int, bool, bool]]:
         if name == "br":
             parts.append(" ")
         elif name == "a":
-            in_link = not closing
+            # An anchor without a target is a place in the text, not a link.
+            in_link = not closing and bool(_TARGET.search(token[4]))
         if name in VOID or token[4].endswith("/") and name not in ("article", "main"):
             continue
         if name in ("article", "main") and hidden is None or name == "article" and hidden and hidden[0] in (
@@ -152,16 +158,38 @@ def _sums(weight: list[float], window: int, beyond: float = 0) -> list[float]:
 def _in_article(blocks: list[tuple[str, int, bool, bool]], window: int, threshold: int) -> list[bool]:
     """Which lines of a marked article are text.
 
-    The mark lifts every line of text to the threshold, however short. A line
-    that is mostly links pulls its window down as much, so a linked heading
-    stands among text and a block of links does not.
+    The mark lifts every line of text to the threshold, however short. A
+    shorter line that is mostly links pulls its window down as much, so a
+    linked heading stands among text and a block of links does not. A linked
+    line as long as the threshold, such as a reference, is text.
     """
-    weight = [threshold if 2 * linked <= len(text) else -threshold for text, linked, _, _ in blocks]
+    weight = [threshold if 2 * linked <= len(text) or len(text) >= threshold else -threshold
+              for text, linked, _, _ in blocks]
     # A line counts as much as all others in its window, so links around a paragraph don't take it along.
     own = max(0, 2 * (window // 2) - 1)
     return [total + own * w >= 0 for total, w in zip(_sums(weight, window, threshold), weight)]
 
 
+def _joined(blocks: list[tuple[str, int, bool, bool]], chosen: list[bool]) -> list[bool]:
+    """``chosen`` with the edges of its stretches mended; lines that are mostly links are no text of their own.
+
+    Short lines between two stretches and the heading before one are added,
+    links right behind one are taken off.
+    """
+    plain = [2 * linked <= len(text) for text, linked, _, _ in blocks]
+    out = list(chosen)
+    for keep, part in groupby(range(len(chosen)), key=chosen.__getitem__):
+        run = list(part)
+        if keep:
+            while run and not plain[run[-1]]:
+                out[run.pop()] = False
+        elif run[-1] < len(chosen) - 1:
+            if run[0] and all(plain[k] for k in run):
+                out[run[0]:run[-1] + 1] = [True] * len(run)
+            out[run[-1]] = plain[run[-1]]
+    return out
+
+
 def extract(page: str | None, window: int = WINDOW, threshold: int = THRESHOLD) -> str:
     """The main text of a page, one line per block; empty if there is none."""
     blocks = [block for block in lines(page or "") if not block[2]]
@@ -176,6 +204,8 @@ def extract(page: str | None, window: int = WINDOW, threshold: int = THRESHOLD)
             # A short page without a marked article lowers the threshold.
             least = threshold if marked else max(1, min(threshold, max(sums) // 5))
             chosen = [total >= least for total in sums]
+            if not marked:
+                chosen = _joined(stretch, chosen)
         kept += [text for (text, *_), keep in zip(stretch, chosen) if keep]
     return "\n".join(kept)
 

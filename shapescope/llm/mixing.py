@@ -17,7 +17,7 @@ import zlib
 from itertools import product
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,10 +104,13 @@ def land(chance: list[float], size: list[float], left: list[int]) -> None:
 
 
 def _fly(seed: int):
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["size", "draw"], ascending=[False, True], kind="stable").reset_index(drop=True)
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        # Only the numbers that decide become pandas columns: a null beside it would round a long id.
+        rows = table.select(["size", "draw", "chance", "blocks"]).to_pandas().sort_values(
+            ["size", "draw"], ascending=[False, True], kind="stable")
+        table, rows = table.take(pa.array(rows.index)), rows.reset_index(drop=True)
         chance, size = rows["chance"].tolist(), rows["size"].astype(float).tolist()
-        rng = np.random.default_rng([seed, zlib.crc32(repr(key).encode())])
+        rng = np.random.default_rng([seed, zlib.crc32(repr([k.as_py() for k in key]).encode())])
         # The last block keeps a few documents of all sizes to land together with the open ones.
         last = rows["blocks"].iloc[0] == 1
         kept = set(np.linspace(0, len(rows) - 1, min(LANDING, len(rows))).astype(int).tolist()) if last else set()
@@ -118,7 +121,8 @@ def _fly(seed: int):
             chance[k] = p
         if last:
             land(chance, size, sorted(kept | {flying[k] for k in left}))
-        return rows.assign(chance=chance).drop(columns=["block", "blocks"])
+        return table.set_column(table.schema.get_field_index("chance"), "chance", pa.array(chance, pa.float64())).drop_columns(
+            ["block", "blocks"])
 
     return run
 
@@ -158,7 +162,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             break
         placed = attach(rows, counts, ["source"]).withColumn(
             "block", F.pmod(F.xxhash64("draw", F.lit(level)), F.col("blocks")))
-        flown = placed.groupBy("source", "block").applyInPandas(_fly(seed + level), T.StructType(
+        flown = placed.groupBy("source", "block").applyInArrow(_fly(seed + level), T.StructType(
             schema.fields)).checkpoint()
         done.append(flown.where(~is_open))
         if blocks == 1:

@@ -12,20 +12,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shapescope.llm.joins import unused
+
 ROUNDS = 8
 
-EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*@[A-Za-z0-9][A-Za-z0-9.-]*\.[A-Za-z]{2,}"
+#: An address starts where its run of characters does, but for a few marks, and
+#: a mailbox has up to 64, so a long run is read once.
+EMAIL = r"(?<=(?:^|[^\p{L}\p{N}._%+-])[._%+-]{0,8})[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[A-Za-z0-9][A-Za-z0-9.-]*\.[A-Za-z]{2,}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 IPV4 = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d/-]|\.\d)"
 SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"
+#: Thirteen digits that start with 1 are a time in milliseconds, unless they pass the Luhn test.
 NUMBER = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
 SECRET = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])"
 IBAN = r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])"
 
+#: Country codes are one, two or three digits long; the first digits tell.
+COUNTRY = r"^(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 #: The Gregorian calendar repeats after this many days, a product of 189 and 773.
 CYCLE, CYCLE_HIGH, CYCLE_LOW = 146_097, 189, 773
+#: Four days in ten lie before the 13th, so this many steps always leave them.
+WALK = 60
 _EPOCH = "1600-01-01"
 
 
@@ -98,11 +108,16 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
 
-def _relaid(pattern: Column, digits: Column) -> Column:
-    """``pattern`` with its digits replaced, in order, by ``digits``."""
+def _relaid(pattern: Column, digits: Column, filled: str = "[0-9]") -> Column:
+    """``pattern`` with its digits (or what else ``filled`` matches) replaced, in order, by ``digits``."""
     chars = F.filter(F.split(pattern, ""), lambda c: c != "")
-    return F.array_join(F.transform(chars, lambda c, i: F.when(c.rlike("[0-9]"), F.substring(
-        digits, F.length(_digits(F.substring(pattern, F.lit(1), i + 1))), F.lit(1))).otherwise(c)), "")
+    return F.array_join(F.transform(chars, lambda c, i: F.when(c.rlike(filled), F.substring(
+        digits, F.regexp_count(F.substring(pattern, F.lit(1), i + 1), F.lit(filled)), F.lit(1))).otherwise(c)), "")
+
+
+def _is_time(value: Column) -> Column:
+    """Whether a number reads as a time in milliseconds and is no valid card number."""
+    return value.rlike(r"^1\d{12}$") & (_luhn(F.substring(value, 1, 12)) != F.substring(value, 13, 1).try_cast("int"))
 
 
 def _number(value: Column, key: str) -> Column:
@@ -113,14 +128,36 @@ def _number(value: Column, key: str) -> Column:
         return _let(permute_text(payload, key, "number"), lambda p: F.concat(
             p, F.pmod(_luhn(p) + off, F.lit(10)).cast("string")))
 
-    return _let(_let(_digits(value), build), lambda d: _relaid(value, d))
+    return F.when(_is_time(value), value).otherwise(_let(_let(_digits(value), build), lambda d: _relaid(value, d)))
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
-    rest = F.substring(value, F.length(code) + 1, F.length(value))
-    return F.concat(code, _let(permute_text(_digits(rest), key, "phone"), lambda d: _relaid(rest, d)))
+    """The country code stays; how the digits are spaced does not matter."""
+    def build(digits: Column) -> Column:
+        code = F.when(value.startswith("+"), F.regexp_extract(digits, COUNTRY, 0)).otherwise("")
+        rest = F.substring(digits, F.length(code) + 1, F.length(digits))
+        return F.concat(code, permute_text(rest, key, "phone"))
+
+    return _let(_let(_digits(value), build), lambda d: _relaid(value, d))
+
+
+def _iban_check(country: Column, account: Column) -> Column:
+    """The two check digits, 2 to 98, that make an IBAN valid: letters count 10 to 35, all of it modulo 97."""
+    chars = F.filter(F.split(F.concat(account, country), ""), lambda c: c != "")
+    rest = F.aggregate(chars, F.lit(0), lambda sum_, c: F.when(
+        c.rlike("[0-9]"), (sum_ * 10 + F.ascii(c) - 48) % 97).otherwise((sum_ * 100 + F.ascii(c) - 55) % 97))
+    return F.lit(98) - (rest * 100) % 97
+
+
+def _iban(value: Column, key: str) -> Column:
+    """Country and spacing stay. Valid numbers stay valid; the others keep their distance from the right check digits."""
+    def build(text: Column) -> Column:
+        country, account = F.substring(text, 1, 2), F.substring(text, F.lit(5), F.length(text))
+        off = F.substring(text, 3, 2).cast("int") - _iban_check(country, account)
+        return _let(permute_text(account, key, "iban"), lambda new: F.concat(
+            country, F.lpad(F.pmod(_iban_check(country, new) + off, F.lit(100)).cast("string"), 2, "0"), new))
+
+    return _let(_let(F.replace(value, F.lit(" "), F.lit("")), build), lambda t: _relaid(value, t, "[0-9A-Z]"))
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -131,17 +168,29 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """A day becomes another day of the same 400-year cycle; what is no date stays."""
+    """A day becomes another day of the same 400-year cycle; what is no date stays.
+
+    With the month in front, only days after the 12th can be told from the
+    usual order. Such a date moves on until it is one of those again, so no
+    two dates share a pseudonym.
+    """
     mark = F.substring(value, 3, 1)
+    start = F.lit(_EPOCH).cast("date")
     out = value
     for form, fits in (("MM/dd/yyyy", mark == "/"), ("dd/MM/yyyy", mark == "/"), ("MM.dd.yyyy", mark == "."),
                        ("dd.MM.yyyy", mark == "."), ("yyyy-MM-dd", ~mark.isin("/", "."))):
-        parsed = F.try_to_timestamp(value, F.lit(form)).cast("date")
-        since = F.datediff(parsed, F.lit(_EPOCH).cast("date")).cast("long")
-        cycle = F.floor(since / CYCLE)
-        moved = permute_number(F.pmod(since, F.lit(CYCLE)), CYCLE_HIGH, CYCLE_LOW, key, "date") + cycle * CYCLE
-        new = F.date_format(F.date_add(F.lit(_EPOCH).cast("date"), moved.cast("int")), form)
-        out = F.when(fits & parsed.isNotNull(), new).otherwise(out)
+        since = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), start).cast("long")
+        day = lambda number: F.date_add(start, number.cast("int"))
+
+        def moved(since: Column) -> Column:
+            return permute_number(F.pmod(since, F.lit(CYCLE)), CYCLE_HIGH, CYCLE_LOW, key, "date") + F.floor(
+                since / CYCLE).cast("long") * CYCLE
+
+        new = _let(since, moved)
+        if form.startswith("MM"):
+            new = F.aggregate(F.sequence(F.lit(1), F.lit(WALK)), new, lambda at, _: F.when(
+                F.dayofmonth(day(at)) > 12, at).otherwise(moved(at)))
+        out = F.when(fits & since.isNotNull(), F.date_format(day(new), form)).otherwise(out)
     return out
 
 
@@ -155,7 +204,7 @@ def _email(value: Column, key: str) -> Column:
 _KINDS = {
     EMAIL: _email,
     SECRET: lambda v, key: permute_text(v, key, "secret", letters=6),
-    IBAN: lambda v, key: F.concat(F.substring(v, 1, 2), permute_text(F.substring(v, F.lit(3), F.length(v)), key, "iban")),
+    IBAN: _iban,
     IPV4: _ip,
     DATE: _date,
     SSN: lambda v, key: _relaid(v, permute_text(_digits(v), key, "ssn")),
@@ -177,19 +226,19 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     """``docs`` with the personal data in ``text_col`` replaced; adds ``n_replaced``.
 
     Found are e-mail addresses, IPv4 addresses, phone numbers, dates,
-    numbers of 13 to 19 digits (cards, accounts), IBANs, numbers like
+    numbers of 13 to 19 digits (cards, accounts; not times in milliseconds), IBANs, numbers like
     123-45-6789, and secrets of 32 or more hexadecimal digits. All other text stays
     as it is, character by character; null stays null with ``n_replaced`` 0.
     Whoever knows ``key`` can undo the pseudonyms: keep it apart from the texts.
     """
-    text = F.col(text_col)
+    text, found = F.col(text_col), unused(docs, "_found")
     # Most texts have no digit or @; they skip the search.
     some = text.rlike("[0-9@]")
-    found = docs.withColumn("_found", F.when(some, F.regexp_extract_all(text, F.lit(f"({PERSONAL})"), F.lit(1))))
-    between = F.split(text, PERSONAL)
-    joined = F.array_join(F.zip_with(between, F.transform("_found", lambda v: pseudonym(v, key)), lambda a, b: F.concat(
+    matches = F.when(some, F.regexp_extract_all(text, F.lit(f"({PERSONAL})"), F.lit(1)))
+    joined = F.array_join(F.zip_with(F.split(text, PERSONAL), F.transform(found, lambda v: pseudonym(v, key)), lambda a, b: F.concat(
         F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))), "")
-    return found.withColumns({
-        text_col: F.when(F.size("_found") > 0, joined).otherwise(text),
-        "n_replaced": F.coalesce(F.greatest(F.size("_found"), F.lit(0)), F.lit(0)),
-    }).drop("_found")
+    changed = F.filter(found, lambda v: ~_is_time(v))
+    return docs.withColumn(found, matches).withColumns({
+        text_col: F.when(F.size(found) > 0, joined).otherwise(text),
+        "n_replaced": F.coalesce(F.greatest(F.size(changed), F.lit(0)), F.lit(0)),
+    }).drop(found)
