@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Default bound on the size of a table that is broadcast to every task, as JSON text.
 BROADCAST_MAX_BYTES = 256 << 20
+# A number of full precision as JSON text, with its separator.
+NUMBER_BYTES = 20
 
 
 def attach(
@@ -23,16 +25,16 @@ def attach(
     on: Sequence[str],
     how: str = "inner",
     max_bytes: int = BROADCAST_MAX_BYTES,
-    known_rows: int | None = None,
+    known_numbers: int | None = None,
 ) -> DataFrame:
     """Join a per-group table to a large table on the group keys.
 
     ``small`` is measured first, which computes it: pass a materialised table
-    if it is costly. ``known_rows`` skips that for tables built from model
-    parameters, whose rows hold at most a kilobyte.
+    if it is costly. ``known_numbers``, how many numbers the table holds, skips
+    that for tables of model parameters.
     """
-    if known_rows is not None:
-        size = known_rows << 10
+    if known_numbers is not None:
+        size = known_numbers * NUMBER_BYTES
     else:
         size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= max_bytes:

@@ -11,7 +11,7 @@ with the number of groups.
 
 Initialisation is k-means|| (parallel k-means++, Bahmani et al., 2012)
 with ``init_steps`` rounds of oversampling at ``8k`` per round, then a
-weighted k-means++ over the few candidates of each group. Random draws are
+weighted k-means++ over the few candidates of each group, on the executors. Random draws are
 hashes of ``(point id, seed, round)``, so a fit does not depend on how the
 data is partitioned.
 
@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,11 @@ class KMeansFit:
     def k_max(self) -> int:
         return max((len(c[0]) for c in self.clusters.values()), default=1)
 
+    @property
+    def n_numbers(self) -> int:
+        """How many numbers the centres of all groups hold, keys included."""
+        return _numbers({key: found[0] for key, found in self.clusters.items()})
+
     def centers_table(self, spark: SparkSession) -> DataFrame:
         """One row per non-empty cluster: keys, cluster_id, center, n, cost."""
         rows = []
@@ -87,10 +93,14 @@ class KMeansFit:
         """The points with ``cluster_id`` and ``distance`` to that centre."""
         return assign_nearest(
             points, self.group_centers(spark), self.keys, features, self.d, self.k_max,
-            known_rows=len(self.clusters),
+            known_numbers=self.n_numbers,
         )
 
 
+def _numbers(cents: dict[tuple, np.ndarray]) -> int:
+    return sum(len(key) + c.size for key, c in cents.items())
+
+
 def _key_order(item):
     return tuple((v is None, v) for v in item[0])
 
@@ -112,11 +122,11 @@ def assign_nearest(
     features: str,
     d: int | None,
     k_max: int | None,
-    known_rows: int | None = None,
+    known_numbers: int | None = None,
     keep_centers: bool = False,
 ) -> DataFrame:
     """Attach each point's nearest centre of its group (ties to the lower index)."""
-    joined = attach(points, group_centers, keys, known_rows=known_rows)
+    joined = attach(points, group_centers, keys, known_numbers=known_numbers)
     joined = joined.withColumn("_dists", center_distances(features, "centers", d, k_max))
     idx, dist2 = nearest_of("_dists")
     out = joined.withColumn("cluster_id", idx).withColumn("distance", F.sqrt(dist2))
@@ -188,6 +198,33 @@ def _best_start(
     return best
 
 
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def _search_start(cands: pd.Series, weights: pd.Series, k: pd.Series, seed: pd.Series) -> pd.Series:
+    """The best start of each row's group, its centres one after another."""
+    found = []
+    for values, weight, number, drawn in zip(cands, weights, k, seed):
+        start = _best_start(values.reshape(len(weight), -1), weight, number, np.random.default_rng(drawn))
+        found.append(start.ravel())
+    return pd.Series(found)
+
+
+def _starts(spark: SparkSession, cands: dict, weights: dict, k_of: dict, seed: int) -> dict[tuple, np.ndarray]:
+    """The first centres of every group, searched on the executors, one row per group."""
+    centers = {key: cand.copy() for key, cand in cands.items() if len(cand) <= k_of[key]}
+    keys = [key for key in cands if key not in centers]
+    if keys:
+        schema = T.StructType([
+            T.StructField("place", T.IntegerType()), T.StructField("cands", T.ArrayType(T.DoubleType())),
+            T.StructField("weights", T.ArrayType(T.DoubleType())), T.StructField("k", T.IntegerType()),
+            T.StructField("seed", T.LongType())])
+        table = small_frame(spark, schema, [
+            (i, cands[key].ravel(), weights[key], k_of[key], _seed_for(seed, key)) for i, key in enumerate(keys)])
+        spread = table.repartition(min(len(keys), spark.sparkContext.defaultParallelism))
+        for r in spread.select("place", _search_start("cands", "weights", "k", "seed").alias("found")).collect():
+            centers[keys[r["place"]]] = np.array(r["found"]).reshape(k_of[keys[r["place"]]], -1)
+    return centers
+
+
 def _distinct_rows(arr: np.ndarray) -> np.ndarray:
     if len(arr) == 0:
         return arr
@@ -242,7 +279,7 @@ def _fit(spark, pts, groups, keys, key_fields, d, features, pid, seed, max_iter,
     # minimum of a number is hash-aggregated; the points are never sorted for it.
     u0 = uniform(seed, 0, pid)
     least = pts.groupBy(*keys).agg(F.min(u0).alias("_least"))
-    drawn = attach(pts, least, keys, known_rows=len(k_of)).where(u0 == F.col("_least"))
+    drawn = attach(pts, least, keys, known_numbers=2 * len(k_of)).where(u0 == F.col("_least"))
     cands: dict[tuple, np.ndarray] = {}
     for r in drawn.select(*keys, pid, features).distinct().sort(pid).collect():
         key = _key_of(r, keys)
@@ -255,7 +292,7 @@ def _fit(spark, pts, groups, keys, key_fields, d, features, pid, seed, max_iter,
     for step in range(1, init_steps + 1):
         table = _centers_frame(spark, key_fields, cands)
         kmax = max(len(v) for v in cands.values())
-        near = assign_nearest(pts, table, keys, features, d, kmax, known_rows=len(cands))
+        near = assign_nearest(pts, table, keys, features, d, kmax, known_numbers=_numbers(cands))
         sq = F.col("distance") * F.col("distance")
         phi = {
             _key_of(r, keys): float(r["phi"] or 0.0)
@@ -268,7 +305,7 @@ def _fit(spark, pts, groups, keys, key_fields, d, features, pid, seed, max_iter,
             [(*key, float(phi.get(key, 0.0)), int(k_of[key])) for key in cands],
         )
         sampled = (
-            attach(near, info, keys, known_rows=len(cands))
+            attach(near, info, keys, known_numbers=3 * len(cands))
             .where(
                 (F.col("phi") > 0)
                 & (uniform(seed, step, pid) < F.lit(OVERSAMPLING) * F.col("k") * sq / F.col("phi"))
@@ -283,18 +320,11 @@ def _fit(spark, pts, groups, keys, key_fields, d, features, pid, seed, max_iter,
     # Weight candidates by the points nearest to them, then k-means++ locally.
     table = _centers_frame(spark, key_fields, cands)
     kmax = max(len(v) for v in cands.values())
-    near = assign_nearest(pts, table, keys, features, d, kmax, known_rows=len(cands))
+    near = assign_nearest(pts, table, keys, features, d, kmax, known_numbers=_numbers(cands))
     weights = {key: np.zeros(len(v)) for key, v in cands.items()}
     for r in near.groupBy(*keys, "cluster_id").count().collect():
         weights[_key_of(r, keys)][r["cluster_id"]] = r["count"]
-    centers: dict[tuple, np.ndarray] = {}
-    for key, cand in cands.items():
-        k = k_of[key]
-        if len(cand) <= k:
-            centers[key] = cand.copy()
-        else:
-            rng = np.random.default_rng(_seed_for(seed, key))
-            centers[key] = _best_start(cand, weights[key], k, rng)
+    centers = _starts(spark, cands, weights, k_of, seed)
     return refine(spark, pts, keys, key_fields, d, features, centers, max_iter, tol)
 
 
@@ -323,7 +353,7 @@ def refine(spark, pts, keys, key_fields, d, features, centers, max_iter=20, tol=
     ordered = {key: c[np.lexsort(c.T[::-1])] for key, c in centers.items()}
     table = _centers_frame(spark, key_fields, ordered)
     kmax = max(len(v) for v in ordered.values())
-    near = assign_nearest(pts, table, keys, features, d, kmax, known_rows=len(ordered))
+    near = assign_nearest(pts, table, keys, features, d, kmax, known_numbers=_numbers(ordered))
     stats = near.groupBy(*keys, "cluster_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("distance") * F.col("distance")).alias("cost")
     )
@@ -346,7 +376,7 @@ def _cluster_sums(spark, pts, keys, key_fields, features, d, cents):
     table = _centers_frame(spark, key_fields, cents)
     kmax = max(len(v) for v in cents.values())
     joined = assign_nearest(
-        pts, table, keys, features, d, kmax, known_rows=len(cents), keep_centers=True
+        pts, table, keys, features, d, kmax, known_numbers=_numbers(cents), keep_centers=True
     )
     own = F.col("centers")[F.col("cluster_id")]
     aggs = [F.count(F.lit(1)).alias("cnt"), _offset_sum(features, own, d).alias("shift")]
@@ -384,10 +414,10 @@ def silhouette(
     keys, d = fit.keys, fit.d
     table = fit.group_centers(spark)
     assigned = assign_nearest(
-        points, table, keys, features, d, fit.k_max, known_rows=len(fit.clusters)
+        points, table, keys, features, d, fit.k_max, known_numbers=fit.n_numbers
     )
     joined = assign_nearest(
-        points, table, keys, features, d, fit.k_max, known_rows=len(fit.clusters),
+        points, table, keys, features, d, fit.k_max, known_numbers=fit.n_numbers,
         keep_centers=True,
     )
     own = F.col("centers")[F.col("cluster_id")]
@@ -400,7 +430,7 @@ def silhouette(
         F.array_sort(F.collect_list(F.struct("cluster_id", "n", "shift", "ss"))).alias("cl")
     )
     per_group = per_group.join(table, keys)
-    scored = attach(assigned, per_group, keys, known_rows=len(fit.clusters))
+    scored = attach(assigned, per_group, keys, known_numbers=3 * fit.n_numbers)
 
     x = F.col(features)
 

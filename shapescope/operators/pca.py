@@ -229,10 +229,10 @@ def pca_project(
     keys: Sequence[str],
     features: str = "features",
     d: int | None = None,
-    known_rows: int | None = None,
+    known_numbers: int | None = None,
 ) -> DataFrame:
     """The points with ``scores``: coordinates rotated onto their group's axes."""
-    joined = attach(points, basis.select(*keys, "components"), keys, known_rows=known_rows)
+    joined = attach(points, basis.select(*keys, "components"), keys, known_numbers=known_numbers)
     return joined.withColumn("scores", scores_expr(features, "components", d)).drop("components")
 
 

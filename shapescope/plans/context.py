@@ -78,10 +78,6 @@ class ClusterContext:
     def centers(self) -> DataFrame:
         return self.fit.centers_table(self.spark)
 
-    @property
-    def n_clusters(self) -> int:
-        return sum(len(c[0]) for c in self.fit.clusters.values())
-
     def basis(self) -> DataFrame:
         """Basis table per cluster, computed once."""
         if self._basis is None:
@@ -96,7 +92,8 @@ class ClusterContext:
     def scored(self) -> DataFrame:
         """Assigned points with ``scores`` on their cluster's components."""
         return pca_project(self.assigned(), self.basis(), self.keys, "features", self.d,
-                           known_rows=self.n_clusters)
+                           known_numbers=sum(len(c[0]) * (c[0].shape[1] ** 2 + 2)
+                                             for c in self.fit.clusters.values()))
 
     def summary(self) -> DataFrame:
         """One row per cluster with everything the reports need, computed once.

@@ -209,7 +209,7 @@ def center_features(spark: SparkSession, root: str) -> DataFrame:
     pts = valid_points(read_table(spark, root, "space_points"), catalog(spark, root))
     mean = pts.agg(F.array(*[F.avg(a) for a in AXES]).alias("mu")).withColumn("_one", F.lit(1))
     feats = pts.select("point_id", "dataset_id", features_array(AXES).alias("features"))
-    joined = attach(feats.withColumn("_one", F.lit(1)), mean, ["_one"], known_rows=1)
+    joined = attach(feats.withColumn("_one", F.lit(1)), mean, ["_one"], known_numbers=len(AXES) + 1)
     return joined.select(
         "point_id", "dataset_id", "features",
         F.zip_with("features", "mu", lambda x, m: x - m).alias("centered"),

@@ -301,8 +301,7 @@ def _scored_with_bounds(spark: SparkSession, root: str) -> DataFrame:
     ctx = context(spark, root)
     from shapescope.operators.attach import attach
 
-    return attach(ctx.scored(), ctx.summary().select(*KEYS, "lo", "hi"), KEYS,
-                  known_rows=ctx.n_clusters)
+    return attach(ctx.scored(), ctx.summary().select(*KEYS, "lo", "hi"), KEYS)
 
 
 def component_histogram(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:

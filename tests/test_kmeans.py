@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from shapescope.functions.columns import AXES
+from shapescope.operators import kmeans
 from shapescope.operators.kmeans import fit_grouped_kmeans, silhouette
 from shapescope.plans import shapes
 from shapescope.plans.context import space_points_context
@@ -102,3 +103,14 @@ def test_silhouette_matches_brute_force(spark):
         b = min(d2[i, assigned == c].mean() for c in set(assigned) if c != assigned[i])
         scores.append((b - a) / max(a, b))
     assert got == pytest.approx(float(np.mean(scores)), rel=1e-6)
+
+
+def test_starts_searched_on_executors_equal_a_local_search(spark):
+    rng = np.random.default_rng(9)
+    cands = {(g,): rng.normal(size=(m, 2)) for g, m in ((1, 30), (None, 12), (3, 2))}
+    weights = {key: rng.integers(1, 9, len(c)).astype(float) for key, c in cands.items()}
+    found = kmeans._starts(spark, cands, weights, dict.fromkeys(cands, 3), 101)
+    assert set(found) == set(cands) and (found[(3,)] == cands[(3,)]).all()
+    for key in ((1,), (None,)):
+        drawn = np.random.default_rng(kmeans._seed_for(101, key))
+        assert (found[key] == kmeans._best_start(cands[key], weights[key], 3, drawn)).all()
