@@ -6,10 +6,13 @@ m - q + 1 - q * e of its q-grams with the place, all on neighbouring diagonals
 (position in the document minus position in the item). Shared q-grams are
 counted in overlapping diagonal bands; only regions that meet the bound are
 aligned, within the band, and kept if the edits fit the budget.
+
+Items too short for this bound are searched as whole word sequences, without edits.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -173,6 +176,35 @@ def _scan(shared):
     return run
 
 
+def word_line(text: str | None) -> str:
+    """The words of a text in lower case, each between single spaces."""
+    return f" {' '.join(re.findall(r'[^\W_]+', (text or '').lower()))} "
+
+
+def _scan_words(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import ahocorasick
+
+        ids: dict[str, list[int]] = {}
+        for item, text in shared.value:
+            ids.setdefault(word_line(text), []).append(item)
+        known = ahocorasick.Automaton()
+        for line in ids:
+            known.add_word(line, line)
+        known.make_automaton()
+        for batch in batches:
+            rows, items = [], []
+            for row, text in enumerate(batch.column(1)):
+                for line in sorted({line for _, line in known.iter(word_line(text.as_py()))}):
+                    rows += [row] * len(ids[line])
+                    items += ids[line]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(items, pa.int64()),
+                 pa.array([0] * len(rows), pa.int32())], ["id", "item", "edits"])
+
+    return run
+
+
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_id: str = "item_id", item_text: str = "text", edit_rate: float = EDIT_RATE) -> DataFrame:
     """Every document and item such that the document contains the item, nearly or exactly.
@@ -180,8 +212,9 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     Returns the document's id, the item's id and ``edits``, the fewest inserted, deleted or
     replaced letters; at most ``edit_rate`` of the item's letters (below 1/8,
     else the lemma bounds nothing). Case, blanks and punctuation do not count.
-    Items with fewer than MIN_CHARS letters, or null, name no passage and are
-    not searched; null and empty documents contain nothing. Rows that repeat
+    Items with fewer than MIN_CHARS letters are found only as the same whole words
+    in a row, so an item of one word is found wherever that word stands. Items
+    without a letter or digit are not searched; null and empty documents contain nothing. Rows that repeat
     an id are searched one by one. Item ids are whole numbers.
 
     Items are searched in shards of SHARD_CHARS letters, each of which is
@@ -191,17 +224,24 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = T.StructType([T.StructField("id", rows.schema["id"].dataType),
                            T.StructField("item", T.LongType()), T.StructField("edits", T.IntegerType())])
-    usable = items.select(F.col(item_id).cast("long").alias("item"), F.col(item_text).alias("text")).where(
-        F.length(F.regexp_replace("text", r"[^\p{L}\p{N}]", "")) >= MIN_CHARS).where("item is not null").distinct()
-    letters_in_all = usable.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = letters_in_all // SHARD_CHARS + 1
-    usable = usable.withColumn("shard", F.pmod(F.xxhash64("item", "text"), F.lit(shards)))
-    out = None
-    for shard in range(shards):
-        part = sorted(usable.where(F.col("shard") == shard).select("item", "text").collect())
-        index = build_index([r["item"] for r in part], [r["text"] for r in part], edit_rate)
-        found = rows.mapInArrow(_scan(spark.sparkContext.broadcast(vars(index))), schema)
-        out = found if out is None else out.unionAll(found)
+    usable = items.select(F.col(item_id).cast("long").alias("item"), F.col(item_text).alias("text")).withColumn(
+        "size", F.length(F.regexp_replace("text", r"[^\p{L}\p{N}]", ""))).where("item is not null and size > 0").distinct()
+    is_long = F.col("size") >= MIN_CHARS
+    totals = usable.agg(*(F.sum(F.when(kind, F.length("text"))) for kind in (is_long, ~is_long))).first()
+    out = spark.createDataFrame([], schema)
+    for kind, total in ((is_long, totals[0]), (~is_long, totals[1])):
+        shards = -(-(total or 0) // SHARD_CHARS)
+        for shard in range(shards):
+            mine = F.pmod(F.xxhash64("item", "text"), F.lit(shards)) == shard
+            part = [tuple(r) for r in sorted(usable.where(kind & mine).select("item", "text").collect())]
+            if not part:
+                continue
+            if kind is is_long:
+                index = build_index(*map(list, zip(*part)), edit_rate)
+                scan = _scan(spark.sparkContext.broadcast(vars(index)))
+            else:
+                scan = _scan_words(spark.sparkContext.broadcast(part))
+            out = out.unionAll(rows.mapInArrow(scan, schema))
     return out.select(F.col("id").alias(id_col), F.col("item").alias("item_id"), "edits")
 
 

@@ -321,21 +321,26 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
           calibration_rows: int = CALIBRATION_ROWS) -> Identifier | None:
     """Learn the languages of ``docs``; rows with a null text or language teach nothing.
 
-    Sequences are counted over all rows but one in HELD_OUT (chosen by the
-    text's hash), of which at most ``calibration_rows`` set the certainty. A
-    model keeps every counted sequence. None if nothing can be learned.
+    Up to ``calibration_rows`` texts, one in HELD_OUT while they last (chosen by
+    the text's hash), set the certainty. Sequences are counted over all others,
+    and every language keeps at least one text to count. A model keeps every
+    counted sequence. None if nothing can be learned.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null").withColumn("part", F.xxhash64("text"))
     held = F.pmod("part", F.lit(HELD_OUT)) == 0
-    counts = rows.where(~held).select("text", "lang").mapInArrow(_count, "lang string, gram long, n long").groupBy(
+    sample = rows.where(held).orderBy("part", "lang").limit(calibration_rows).collect()
+    if sample:
+        last = {r["last"] for r in rows.groupBy("lang").agg(F.max("part").alias("last")).collect()}
+        held &= (F.col("part") <= sample[-1]["part"]) & ~F.col("part").isin(*last)
+        sample = [r for r in sample if r["part"] not in last]
+        rows = rows.where(~held)
+    counts = rows.select("text", "lang").mapInArrow(_count, "lang string, gram long, n long").groupBy(
         "lang", "gram").agg(F.sum("n").alias("n")).checkpoint()
     paths, spans = _store(counts)
     if not spans:
         return None
     out = Identifier(list(spans), _models(paths, spans), stored=(paths, spans))
-    sample = rows.where(held).orderBy("part", "lang").limit(calibration_rows).select(
-        "text", "lang").collect()
     calibrate(out, [r["text"] for r in sample], [r["lang"] for r in sample])
     return out
 

@@ -97,7 +97,7 @@ def test_lines_on_many_pages_of_a_site_go(spark):
 
 def test_benchmark_items_are_found_with_small_edits_only(spark):
     rng = random.Random(9)
-    items = [(k, sentence(rng, 30)) for k in range(8)] + [(98, "too short"), (99, None)]
+    items = [(k, sentence(rng, 30)) for k in range(8)] + [(97, "?!"), (98, "Quite short"), (99, None)]
     docs, want = [], set()
     for k in range(40):
         around = sentence(rng, 200), sentence(rng, 50)
@@ -108,8 +108,9 @@ def test_benchmark_items_are_found_with_small_edits_only(spark):
         docs.append((k, " ".join((around[0], inside, around[1]))))
         if kind < 2:
             want.add((k, item))
-    docs += [(50, None), (51, ""), (52, "too short"), (53, items[3][1])]
-    want.add((53, 3))
+    docs += [(50, None), (51, ""), (52, "not quite, SHORT"), (53, items[3][1]),
+             (54, "not quite shorter"), (55, "quite a short text")]
+    want |= {(53, 3), (52, 98)}
     table = spark.createDataFrame(docs, "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
     found = decontaminate.find_items(table, bench).collect()

@@ -48,7 +48,9 @@ def test_language_models_keep_rare_sequences(spark):
     rng = random.Random(5)
     rows = [(text_of(rng, "xa", 4000) + f" {chr(0x4E00 + k)}{chr(0x9000 + k)}", "xa") for k in range(120)]
     docs = spark.createDataFrame(rows, "text string, lang string")
-    counted = [r["text"] for r in docs.where(F.pmod(F.xxhash64("text"), F.lit(language.HELD_OUT)) != 0).collect()]
+    part = F.xxhash64("text")
+    last = docs.agg(F.max(part)).first()[0]
+    counted = [r["text"] for r in docs.where((F.pmod(part, F.lit(language.HELD_OUT)) != 0) | (part == last)).collect()]
     grams, counts = np.unique(language.sequences(counted)[0], return_counts=True)
     assert counts.min() == 1 and counts.sum() > 2_000_000
     model, whole = language.train(docs).models[0], language.kneser_ney(grams, counts)
@@ -56,6 +58,21 @@ def test_language_models_keep_rare_sequences(spark):
     assert np.allclose(model.log_chance(grams), whole.log_chance(grams))
 
 
+def test_all_texts_beyond_the_calibration_are_counted(spark):
+    rng = random.Random(12)
+    rows = [(text_of(rng, "xa", 60), "xa") for _ in range(200)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    part = F.xxhash64("text")
+    held = docs.where(F.pmod(part, F.lit(language.HELD_OUT)) == 0).orderBy(part).collect()
+    assert len(held) > 3
+    seen = language.train(docs, calibration_rows=2).models[0].seen[-1]
+    counted = [t for t, _ in rows if t not in {r["text"] for r in held[:2]}]
+    assert len(seen) == len(np.unique(language.sequences(counted)[0]))
+    # A language with a single text is learned wherever its hash falls.
+    single = docs.where(part == F.xxhash64(F.lit(held[0]["text"])))
+    assert language.train(single).langs == ["xa"]
+
+
 def test_toxicity_from_labels_and_disguises(spark):
     rng = random.Random(6)
     rows, labels = [], []
