@@ -114,3 +114,17 @@ def test_starts_searched_on_executors_equal_a_local_search(spark):
     for key in ((1,), (None,)):
         drawn = np.random.default_rng(kmeans._seed_for(101, key))
         assert (found[key] == kmeans._best_start(cands[key], weights[key], 3, drawn)).all()
+
+
+def test_variants_of_a_group_share_its_points_and_equal_fits_of_their_own(spark):
+    rng = np.random.default_rng(4)
+    points = _points(spark, [(g, list(rng.normal(size=2) + [9 * c, g])) for g in (0, 1) for c in range(4) for _ in range(50)])
+    both = fit_grouped_kmeans(spark, points, spark.createDataFrame(
+        [(g, k, k) for g in (0, 1) for k in (2, 4)], "g int, tried int, k int"), ["g", "tried"], 2)
+    assert set(both.clusters) == {(g, k) for g in (0, 1) for k in (2, 4)}
+    scores = {(r["g"], r["tried"]): r["silhouette"] for r in silhouette(spark, points, both).collect()}
+    for g in (0, 1):
+        alone = fit_grouped_kmeans(spark, points, spark.createDataFrame([(g, 4)], "g int, k int"), ["g"], 2)
+        assert both.clusters[g, 4][1].tolist() == alone.clusters[(g,)][1].tolist() == [50] * 4
+        assert np.allclose(both.clusters[g, 4][0], alone.clusters[(g,)][0])
+        assert scores[g, 4] > scores[g, 2]
