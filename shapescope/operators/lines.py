@@ -1,30 +1,41 @@
 """Taking crossing lines apart: k straight lines through every group of points.
 
 Points are assigned to their nearest line and every line is refitted to its
-points, in turn, until nothing moves. Each turn is one grouped aggregation of
-counts, means and covariances over all groups and lines; a line is the first
-principal component of its points. The start is found on a bounded sample of
-every group, drawn by a hash of the point id.
+points, in turn, until nothing moves. Points are packed into blocks once. Each
+turn adds up counts, offsets and their products over the blocks, for all
+groups and lines; a line is the first principal component of its points. Only
+the lines travel through the driver between turns. The start is found on a
+bounded sample of every group, drawn by a hash of the point id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shapescope.functions.columns import uniform
 from shapescope.operators.attach import attach
+from shapescope.operators.blocks import matrix, pack
+from shapescope.operators.local import small_frame
 from shapescope.operators.materialize import materialize
-from shapescope.operators.pca import pca_fit
+from shapescope.operators.pca import basis_from_covariance
 
 #: Points per group, about, on which the first lines are found.
 SAMPLE = 1000
 STARTS, TRIES = 12, 60
 MAX_ROUNDS = 50
+NUMBERS = T.ArrayType(T.DoubleType())
+#: A group's lines as one array: each line's origin and direction in turn.
+LINES_TYPE = T.StructType([T.StructField("group", T.StringType()), T.StructField("lines", NUMBERS)])
 
 
 def _squares(x: np.ndarray, origin: np.ndarray, way: np.ndarray) -> np.ndarray:
@@ -82,22 +93,57 @@ def _start(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"group": rows["group"].iloc[0], "line": np.arange(len(way)), "origin": list(origin), "way": list(way)})
 
 
-def _nearest(points: DataFrame, lines: DataFrame) -> DataFrame:
-    """The points with their nearest ``line``, the squared distance from it and the place ``along`` it."""
-    gathered = lines.groupBy("group").agg(F.array_sort(F.collect_list(F.struct("line", "origin", "way"))).alias("lines"))
-
-    def dot(a: Column, b: Column) -> Column:
-        return F.aggregate(F.zip_with(a, b, lambda p, q: p * q), F.lit(0.0), lambda s, t: s + t)
-
-    def measured(line: Column) -> Column:
+def _nearest(x: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every point's nearest line, the squared distance from it and the place along it; ``x`` has one column per point."""
+    d, n = x.shape
+    of, best, place = np.zeros(n, np.int64), np.full(n, np.inf), np.zeros(n)
+    for j, (origin, way) in enumerate(lines.reshape(-1, 2, d)):
         # The foot on the line is subtracted first: a difference of squares would lose all digits of small distances.
-        off = F.zip_with("features", line["origin"], lambda p, q: p - q)
-        along = dot(off, line["way"])
-        rest = F.zip_with(off, line["way"], lambda p, q: p - along * q)
-        return F.struct(dot(rest, rest).alias("square"), line["line"].alias("line"), along.alias("along"))
-
-    found = attach(points, gathered, ["group"]).withColumn("at", F.array_min(F.transform("lines", measured)))
-    return found.select(*points.columns, "at.*")
+        off = x - origin[:, None]
+        along = way @ off
+        square = ((off - along * way[:, None]) ** 2).sum(axis=0)
+        closer = square < best
+        of[closer], best[closer], place[closer] = j, square[closer], along[closer]
+    return of, best, place
+
+
+@F.pandas_udf(T.StructType([T.StructField("sums", NUMBERS), T.StructField("mark", T.LongType())]))
+def _gather(block: pd.Series, size: pd.Series, lines: pd.Series) -> pd.DataFrame:
+    """Per line the count, summed offsets and summed products of its points, and a mark of who belongs where."""
+    found = []
+    for packed, n, model in zip(block, size, lines):
+        x, sums = matrix(packed, n), []
+        of, _, _ = _nearest(x, model)
+        for j, (origin, _) in enumerate(model.reshape(-1, 2, len(x))):
+            off = x[:, of == j] - origin[:, None]
+            sums += [[off.shape[1]], off.sum(axis=1), (off @ off.T).ravel()]
+        found.append((np.concatenate(sums), crc32(of.tobytes())))
+    return pd.DataFrame(found, columns=["sums", "mark"])
+
+
+@F.pandas_udf(T.ArrayType(T.StructType([
+    T.StructField("line", T.IntegerType()), T.StructField("n", T.LongType()), T.StructField("low", T.DoubleType()),
+    T.StructField("high", T.DoubleType()), T.StructField("square", T.DoubleType())])))
+def _extents(block: pd.Series, size: pd.Series, lines: pd.Series) -> pd.Series:
+    found = []
+    for packed, n, model in zip(block, size, lines):
+        of, square, along = _nearest(matrix(packed, n), model)
+        found.append([{"line": int(j), "n": int((of == j).sum()), "low": along[of == j].min(), "high": along[of == j].max(),
+                       "square": square[of == j].sum()} for j in np.unique(of)])
+    return pd.Series(found)
+
+
+def _refit(lines: np.ndarray, sums: np.ndarray, d: int) -> np.ndarray:
+    """Every line as the first principal component of its points; without any extent it stays where it was."""
+    lines = lines.reshape(-1, 2, d).copy()
+    for line, own in zip(lines, sums.reshape(-1, 1 + d + d * d)):
+        n, shift = round(own[0]), own[1:d + 1] / max(own[0], 1)
+        if n > 1:
+            covariance = (own[d + 1:].reshape(d, d) - n * np.outer(shift, shift)) / (n - 1)
+            _, ways, rank = basis_from_covariance(covariance, d)
+            if rank:
+                line[:] = line[0] + shift, ways[0]
+    return lines.ravel()
 
 
 def split_lines(points: DataFrame, keys: Sequence[str], k: str = "k", d: int = 6) -> DataFrame:
@@ -110,27 +156,37 @@ def split_lines(points: DataFrame, keys: Sequence[str], k: str = "k", d: int = 6
     whose largest entry is positive), ``length`` (the extent of these points
     along it) and ``rms_distance``. A line without points has no row.
     """
-    group = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
+    spark, group = points.sparkSession, F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
     points = materialize(points.select(*keys, group.alias("group"), "point_id", "features", F.col(k).alias("k")))
     named = points.select("group", *keys).distinct()
     sizes = points.groupBy("group").agg(F.count("*").alias("size"))
     sample = attach(points, sizes, ["group"]).where(uniform(0, 0, "point_id") * F.col("size") < SAMPLE)
-    lines = materialize(sample.select("group", "features", "k").groupBy("group").applyInPandas(
-        _start, "group string, line int, origin array<double>, way array<double>"))
-    last = None
+    started = sample.select("group", "features", "k").groupBy("group").applyInPandas(
+        _start, "group string, line int, origin array<double>, way array<double>")
+    lines: dict[str, np.ndarray] = {}
+    for r in started.sort("group", "line").collect():
+        lines[r["group"]] = np.concatenate([lines.get(r["group"], []), r["origin"], r["way"]])
+
+    def attached(blocks: DataFrame, names: Iterable[str]) -> DataFrame:
+        table = small_frame(spark, LINES_TYPE, [(name, lines[name]) for name in names])
+        return attach(blocks, table, ["group"], known_numbers=sum(v.size + 9 for v in lines.values()))
+
+    blocks = pack(points, "group").select("group", "size", "block").persist(StorageLevel.MEMORY_AND_DISK)
+    moving, marks = set(lines), {}
     for _ in range(MAX_ROUNDS):
-        placed = materialize(_nearest(points, lines))
-        now = placed.agg(F.bit_xor(F.xxhash64("group", "point_id", "line"))).first()[0]
-        if now == last:
+        if not moving:
             break
-        last = now
-        fitted = pca_fit(placed, ["group", "line"], "features", d).where("eigen_rank > 0")
-        old = lines.withColumnsRenamed({"origin": "old_origin", "way": "old_way"})
-        lines = materialize(old.join(fitted, ["group", "line"], "left").select(
-            "group", "line", F.coalesce("mean", "old_origin").alias("origin"),
-            F.coalesce(F.col("components")[0], "old_way").alias("way")))
-    found = placed.groupBy("group", "line").agg(
-        F.count("*").alias("n"), (F.max("along") - F.min("along")).alias("length"),
-        F.sqrt(F.avg("square")).alias("rms_distance"))
-    return named.join(found, "group").join(lines, ["group", "line"]).select(
-        *keys, "n", F.col("way").alias("direction"), "length", "rms_distance")
+        gathered = attached(blocks, moving).select("group", _gather("block", "size", "lines").alias("of")).groupBy("group").agg(
+            vector_to_array(Summarizer.sum(array_to_vector("of.sums"))).alias("sums"), F.sum("of.mark").alias("mark"))
+        for r in gathered.collect():
+            if marks.get(r["group"]) == r["mark"]:
+                moving.discard(r["group"])
+            else:
+                marks[r["group"]] = r["mark"]
+                lines[r["group"]] = _refit(lines[r["group"]], np.array(r["sums"]), d)
+    found = materialize(attached(blocks, lines).select("group", F.inline(_extents("block", "size", "lines"))).groupBy("group", "line").agg(
+        F.sum("n").alias("n"), (F.max("high") - F.min("low")).alias("length"),
+        F.sqrt(F.sum("square") / F.sum("n")).alias("rms_distance")))
+    blocks.unpersist()
+    way = F.slice("lines", F.col("line") * (2 * d) + d + 1, F.lit(d))
+    return named.join(attached(found, lines), "group").select(*keys, "n", way.alias("direction"), "length", "rms_distance")

@@ -9,6 +9,7 @@ from shapescope.functions.columns import AXES
 from shapescope.operators import box, density
 from shapescope.operators.box import smallest_boxes
 from shapescope.operators.density import density_clusters
+from shapescope.operators import lines
 from shapescope.operators.lines import split_lines
 from shapescope.plans import solids
 from shapescope.plans.context import context
@@ -169,3 +170,13 @@ def test_split_query_returns_each_cross_line_by_line(spark, sf001):
         lead = np.abs(np.vstack(part["direction"])).argmax(axis=1)
         assert (np.diff(lead) >= 0).all()
     assert trimmed_points(ctx)[0].count() == sum(r["n"] for r in trimmed_diagnosis(ctx).collect())
+
+
+def test_lines_settle_without_keeping_the_points_anew_in_every_turn(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(lines, "materialize", lambda df: kept.append(df) or df.cache())
+    rng = np.random.default_rng(8)
+    x = np.eye(6)[np.arange(900) % 3] * rng.uniform(-9, 9, (900, 1)) + rng.normal(0, 0.5, (900, 6))
+    points = spark.createDataFrame([(1, i, p.tolist(), 3) for i, p in enumerate(x)], "g int, point_id long, features array<double>, k int")
+    found = split_lines(points, ["g"]).toPandas()
+    assert len(found) == 3 and found["n"].sum() == 900 and len(kept) == 2
