@@ -67,6 +67,23 @@ def test_density_clusters_equal_their_definition(spark):
     assert density_clusters(points.where("false"), ["dataset_id"], 5.0, 0.02, d=3).count() == 0
 
 
+def test_crowded_clusters_are_not_compared_point_by_point(spark, monkeypatch):
+    pairs, plain = [], density.nearby
+
+    def counted(*args):
+        found = plain(*args)
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(density, "nearby", counted)
+    x = np.random.default_rng(3).uniform(0, 1, (4000, 2))
+    x[2000:, 0] += 5.9  # the nearest points of both crowds are just within the radius of each other
+    points = spark.createDataFrame([(k, 1, p.tolist()) for k, p in enumerate(x)],
+                                   "point_id long, dataset_id long, features array<double>")
+    assert {r["cluster_id"] for r in density_clusters(points, ["dataset_id"], 5.0, 0.02, d=2).collect()} == {0}
+    assert max(pairs) < 1_000_000  # of 16 million
+
+
 @pytest.mark.parametrize("radii, axes", [(3, 3), (1, 1)])
 def test_boxes_meet_across_regions(spark, monkeypatch, radii, axes):
     monkeypatch.setattr(density, "REGION_RADII", radii)
