@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shapescope.operators.blocks import pack
 from shapescope.operators.parts import parts_basis
 from shapescope.operators.pca import pca_fit
+from shapescope.operators.quantiles import exact_long, exact_parts
 
 
 @pytest.fixture(scope="module")
@@ -33,3 +34,11 @@ def test_basis_equals_that_of_rows(spark, points):
             assert np.allclose(np.array(own[name], float), np.array(r[name], float), rtol=1e-9, atol=1e-9, equal_nan=True)
     assert found["same"]["eigenvalues"] == [0.0] * 3
     assert found["cloud"]["axis_stddev"][2] == 0.0
+
+
+@pytest.mark.parametrize("gather_max", [50_000, 7])
+def test_percentiles_equal_those_of_rows(points, gather_max):
+    values = points.select("kind", F.posexplode("features").alias("col", "v"))
+    expected = exact_long(values, ["kind"], [0.25, 0.5])
+    found = exact_parts(parts_of(points), ["kind"], 3, [0.25, 0.5], gather_max=gather_max)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
