@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shapescope.operators import quantiles
 from shapescope.operators.blocks import pack
 from shapescope.operators.parts import parts_basis
 from shapescope.operators.pca import pca_fit
@@ -42,3 +43,14 @@ def test_percentiles_equal_those_of_rows(points, gather_max):
     expected = exact_long(values, ["kind"], [0.25, 0.5])
     found = exact_parts(parts_of(points), ["kind"], 3, [0.25, 0.5], gather_max=gather_max)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_far_points_do_not_add_passes(spark, monkeypatch):
+    """Few passes narrow the brackets down, though one point lies very far from all others."""
+    values = np.append(np.random.default_rng(4).normal(size=20_000), 1e15)
+    parts = parts_of(spark.createDataFrame([("far", [float(v)]) for v in values], "kind string, features array<double>")).persist()
+    kept, materialize = [], quantiles.materialize
+    monkeypatch.setattr(quantiles, "materialize", lambda table: kept.append(table) or materialize(table))
+    found = exact_parts(parts, ["kind"], 1, [0.25, 0.5], gather_max=1000)
+    assert {r["p"]: r["value"] for r in found.collect()} == {p: np.quantile(values, p) for p in (0.25, 0.5)}
+    assert len(kept) <= 5
