@@ -128,3 +128,11 @@ def test_variants_of_a_group_share_its_points_and_equal_fits_of_their_own(spark)
         assert both.clusters[g, 4][1].tolist() == alone.clusters[(g,)][1].tolist() == [50] * 4
         assert np.allclose(both.clusters[g, 4][0], alone.clusters[(g,)][0])
         assert scores[g, 4] > scores[g, 2]
+
+
+def test_small_inputs_are_not_spread_over_many_tasks(spark):
+    """A pass over few points has no more tasks than there are cores, whatever the partitions of the points."""
+    points = _points(spark, [(1, (i % 7, i % 5)) for i in range(300)]).repartition(60)
+    fit = fit_grouped_kmeans(spark, points, spark.createDataFrame([(1, 3)], "g int, k int"), ["g"], 2, keep=True)
+    assert fit.packed.blocks.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    fit.packed.blocks.unpersist()
