@@ -93,6 +93,13 @@ def _start(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"group": rows["group"].iloc[0], "line": np.arange(len(way)), "origin": list(origin), "way": list(way)})
 
 
+def _started(sample: DataFrame) -> DataFrame:
+    """The first lines of every group, searched side by side however small the samples are."""
+    tasks = 4 * sample.sparkSession.sparkContext.defaultParallelism
+    return sample.select("group", "features", "k").repartition(tasks, "group").groupBy("group").applyInPandas(
+        _start, "group string, line int, origin array<double>, way array<double>")
+
+
 def _nearest(x: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every point's nearest line, the squared distance from it and the place along it; ``x`` has one column per point."""
     d, n = x.shape
@@ -161,10 +168,8 @@ def split_lines(points: DataFrame, keys: Sequence[str], k: str = "k", d: int = 6
     named = points.select("group", *keys).distinct()
     sizes = points.groupBy("group").agg(F.count("*").alias("size"))
     sample = attach(points, sizes, ["group"]).where(uniform(0, 0, "point_id") * F.col("size") < SAMPLE)
-    started = sample.select("group", "features", "k").groupBy("group").applyInPandas(
-        _start, "group string, line int, origin array<double>, way array<double>")
     lines: dict[str, np.ndarray] = {}
-    for r in started.sort("group", "line").collect():
+    for r in sorted(_started(sample).collect(), key=lambda r: (r["group"], r["line"])):
         lines[r["group"]] = np.concatenate([lines.get(r["group"], []), r["origin"], r["way"]])
 
     def attached(blocks: DataFrame, names: Iterable[str]) -> DataFrame:

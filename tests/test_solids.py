@@ -10,6 +10,7 @@ from shapescope.operators import box, density
 from shapescope.operators.box import smallest_boxes
 from shapescope.operators.density import density_clusters
 from shapescope.operators import lines
+from shapescope.operators import lines
 from shapescope.operators.lines import split_lines
 from shapescope.plans import solids
 from shapescope.plans.context import context
@@ -197,3 +198,10 @@ def test_lines_settle_without_keeping_the_points_anew_in_every_turn(spark, monke
     points = spark.createDataFrame([(1, i, p.tolist(), 3) for i, p in enumerate(x)], "g int, point_id long, features array<double>, k int")
     found = split_lines(points, ["g"]).toPandas()
     assert len(found) == 3 and found["n"].sum() == 900 and len(kept) == 2
+
+
+def test_lines_of_many_groups_are_started_in_many_tasks(spark):
+    rows = [(str(g), [float(i), float(g * i)], 1) for g in range(20) for i in range(10)]
+    started = lines._started(spark.createDataFrame(rows, "group string, features array<double>, k int"))
+    assert started.rdd.getNumPartitions() > 1
+    assert started.count() == 20
