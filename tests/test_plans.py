@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from shapescope.plans.context import space_points_context
+from shapescope.operators.pca import pca_project
+from shapescope.plans.context import KEYS, space_points_context
 from shapescope.sources.tables import load_valid_points
 
 
@@ -37,3 +38,10 @@ def test_python_only_above_the_per_cluster_aggregate(spark, sf0001):
     py = min(i for i, line in enumerate(lines) if "ArrowEvalPython" in line)
     agg = min(i for i, line in enumerate(lines) if "HashAggregate" in line)
     assert py < agg
+
+
+def test_nearest_centres_are_found_once_in_compiled_code(spark, sf0001):
+    ctx = space_points_context(spark, sf0001)
+    scored = pca_project(ctx.fit.assign(spark, ctx.points), ctx.basis(), KEYS, "features", 6)
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("least(") == 1
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000

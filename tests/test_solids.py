@@ -6,11 +6,9 @@ import numpy as np
 import pytest
 
 from shapescope.functions.columns import AXES
-from shapescope.operators import box, density
+from shapescope.operators import box, density, lines
 from shapescope.operators.box import smallest_boxes
 from shapescope.operators.density import density_clusters
-from shapescope.operators import lines
-from shapescope.operators import lines
 from shapescope.operators.lines import split_lines
 from shapescope.plans import solids
 from shapescope.plans.context import context
